@@ -41,9 +41,9 @@ def ratio(num: Column | str, den: Column | str, places: int | None = None,
     """
     n = col(num)
     d = col(den)
-    # decimal(22,2) / decimal(18,2) keeps 16 fractional digits in the quotient.
-    n_dec = (n.cast("decimal(22,2)") * F.lit(scale)).cast("decimal(22,2)")
-    q = F.try_divide(n_dec, d.cast("decimal(18,2)"))
+    # decimal(26,6) / decimal(20,4) keeps 14 fractional digits in the quotient.
+    n_dec = (n.cast("decimal(26,6)") * F.lit(scale)).cast("decimal(26,6)")
+    q = F.try_divide(n_dec, d.cast("decimal(20,4)"))
     if places is None:
         return q.cast("double")
     return F.round(q, places).cast("double")
