@@ -86,8 +86,9 @@ def cohort_date(df: DataFrame) -> Column:
 # ---------------------------------------------------------------- device
 
 def norm_platform(c: Column | str = "platform") -> Column:
-    """Platform folded to trimmed lower case ('iOS ', 'IOS' -> 'ios')."""
-    return F.lower(F.trim(col(c)))
+    """Platform folded to trimmed lower case ('iOS ', 'IOS' -> 'ios'); '' becomes NULL."""
+    v = F.lower(F.trim(col(c)))
+    return F.when(v != "", v)
 
 
 def norm_country(c: Column | str = "country") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (PLAYER, install_source, is_first_session, named, norm_country,
                                      norm_platform, pct, price, props, ratio, utc_date)
 
@@ -177,3 +178,64 @@ def login_streaks(ev: DataFrame) -> DataFrame:
 __all__ = ["dau", "active_users", "installs_by_source", "sessions_per_user", "avg_session_duration",
            "event_counts", "chapter_progress", "platform_breakdown", "country_breakdown",
            "session_summary", "login_streaks", "pct"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DAU_SQL = f"""
+SELECT {S.EVENT_DATE} AS event_date, COUNT(DISTINCT {S.PLAYER_KEY}) AS dau
+FROM game_events WHERE event_name = 'session_start' GROUP BY 1
+"""
+
+SESSIONS_PER_USER_SQL = f"""
+SELECT event_date, sessions, users, {S.half_up('sessions', 'users', 2)} AS sessions_per_user
+FROM (SELECT {S.EVENT_DATE} AS event_date, COUNT(*) AS sessions, COUNT(DISTINCT {S.PLAYER_KEY}) AS users
+      FROM game_events WHERE event_name = 'session_start' GROUP BY 1)
+"""
+
+AVG_SESSION_DURATION_SQL = f"""
+SELECT event_date, sessions, {S.half_up('total', 'sessions * 60', 2)} AS avg_session_min
+FROM (SELECT {S.EVENT_DATE} AS event_date, COUNT(*) AS sessions,
+             SUM({S.prop('session_duration_sec', 'BIGINT', '0')}) AS total
+      FROM game_events WHERE event_name = 'session_end' GROUP BY 1)
+"""
+
+EVENT_COUNTS_SQL = """
+SELECT event_name, event_count, rank FROM (
+  SELECT event_name, COUNT(*) AS event_count,
+         CAST(row_number() OVER (ORDER BY COUNT(*) DESC, event_name ASC) AS INTEGER) AS rank
+  FROM game_events GROUP BY event_name) WHERE rank <= 20
+"""
+
+PLATFORM_BREAKDOWN_SQL = f"""
+SELECT {S.PLATFORM} AS platform, COUNT(DISTINCT {S.PLAYER_KEY}) AS users, COUNT(*) AS events
+FROM game_events GROUP BY 1
+"""
+
+COUNTRY_BREAKDOWN_SQL = f"""
+SELECT country, users, revenue, rank FROM (
+  SELECT country, users, revenue,
+         CAST(row_number() OVER (ORDER BY users DESC, country ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT {S.COUNTRY} AS country, COUNT(DISTINCT {S.PLAYER_KEY}) AS users,
+               CAST(SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS DECIMAL(18,2)) AS revenue
+        FROM game_events GROUP BY 1)) WHERE rank <= 20
+"""
+
+INSTALLS_BY_SOURCE_SQL = f"""
+SELECT {S.EVENT_DATE} AS event_date, {S.SOURCE} AS install_source,
+       COUNT(DISTINCT CASE WHEN {S.FIRST_SESSION} THEN {S.PLAYER_KEY} END) AS installs
+FROM game_events WHERE event_name = 'session_start' GROUP BY 1, 2
+"""
+
+CHAPTER_PROGRESS_SQL = f"""
+WITH done AS (
+  SELECT {S.prop('chapter', 'INTEGER')} AS chapter, COUNT(DISTINCT {S.PLAYER_KEY}) AS users, COUNT(*) AS completions
+  FROM game_events WHERE event_name = 'stage_complete' AND {S.prop('chapter', 'INTEGER')} IS NOT NULL GROUP BY 1),
+far AS (
+  SELECT chapter, COUNT(*) AS players_reached FROM (
+    SELECT run_id, user_id, MAX(current_chapter) AS chapter FROM game_events GROUP BY 1, 2)
+  WHERE chapter IS NOT NULL GROUP BY 1)
+SELECT COALESCE(d.chapter, f.chapter) AS chapter, COALESCE(d.users, 0) AS users,
+       COALESCE(d.completions, 0) AS completions, COALESCE(f.players_reached, 0) AS players_reached
+FROM done d FULL OUTER JOIN far f ON d.chapter = f.chapter
+"""

@@ -19,6 +19,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (MONEY, PLAYER, ab_map, event_order, named, norm_platform, pct,
                                      price, props, ratio, variant)
 from gamelens.functions.stats import chi2_sf, t_two_sided_p
@@ -386,3 +387,80 @@ def ab_interaction(ev: DataFrame, test_a: str = "onboarding_length", test_b: str
     se = F.sqrt(F.col("_se2") + F.col("_s_ac") + F.col("_s_cb") + F.col("_s_cc"))
     return out.select("variant_a", "variant_b", "n", "mean", F.when(ok, did).alias("did"),
                       F.when(ok, se).alias("did_se"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+AB_GROUP_SIZES_SQL = f"""
+SELECT {S.variant('onboarding_length')} AS variant, COUNT(DISTINCT {S.PLAYER_KEY}) AS users
+FROM game_events WHERE event_name = 'session_start' AND {S.FIRST_SESSION}
+  AND {S.variant('onboarding_length')} IS NOT NULL GROUP BY 1
+"""
+
+AB_RETENTION_SQL = f"""
+SELECT variant, COUNT(*) AS users, COUNT(*) FILTER (WHERE m >= 1) AS d1_users, COUNT(*) FILTER (WHERE m >= 7) AS d7_users,
+       {S.half_up('COUNT(*) FILTER (WHERE m >= 1)', 'COUNT(*)', 2, 100)} AS d1_retention,
+       {S.half_up('COUNT(*) FILTER (WHERE m >= 7)', 'COUNT(*)', 2, 100)} AS d7_retention
+FROM (SELECT {S.variant('onboarding_length')} AS variant, run_id, user_id, MAX(days_since_install) AS m
+      FROM game_events WHERE event_name = 'session_start' AND {S.variant('onboarding_length')} IS NOT NULL
+      GROUP BY 1, 2, 3) GROUP BY 1
+"""
+
+AB_CONVERSION_SQL = f"""
+SELECT variant, COUNT(*) AS total_users, COUNT(*) FILTER (WHERE n > 0) AS paying_users, CAST(SUM(n) AS BIGINT) AS purchases,
+       CAST(SUM(rev) AS DECIMAL(18,2)) AS revenue,
+       {S.half_up('COUNT(*) FILTER (WHERE n > 0)', 'COUNT(*)', 2, 100)} AS conversion_pct,
+       {S.half_up(S.cents('SUM(rev)'), 'COUNT(*) * 100', 2)} AS arpu
+FROM (SELECT {S.variant('onboarding_length')} AS variant, run_id, user_id,
+             COUNT(*) FILTER (WHERE event_name = 'iap_purchase') AS n,
+             SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS rev
+      FROM game_events WHERE {S.variant('onboarding_length')} IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1
+"""
+
+AB_MONETIZATION_SQL = f"""
+WITH m AS (SELECT DISTINCT run_id, user_id, {S.variant('starter_pack_price')} AS variant FROM game_events
+           WHERE {S.variant('starter_pack_price')} IS NOT NULL),
+sp AS (SELECT run_id, user_id, SUM({S.PRICE}) AS spend FROM game_events WHERE event_name = 'iap_purchase' GROUP BY 1, 2),
+j AS (SELECT m.variant, COALESCE(sp.spend, 0) AS spend FROM m LEFT JOIN sp USING (run_id, user_id))
+SELECT variant, COUNT(*) AS users, COUNT(*) FILTER (WHERE spend > 0) AS payers, CAST(SUM(spend) AS DECIMAL(18,2)) AS revenue,
+       {S.half_up('COUNT(*) FILTER (WHERE spend > 0)', 'COUNT(*)', 2, 100)} AS conversion_pct,
+       {S.half_up(S.cents('SUM(spend)'), 'COUNT(*) * 100', 4)} AS arpu,
+       {S.half_up(S.cents('SUM(spend)'), 'COUNT(*) FILTER (WHERE spend > 0) * 100', 2)} AS arppu
+FROM j GROUP BY 1
+"""
+
+AB_ACTIVITY_SQL = f"""
+SELECT variant, COUNT(*) AS users, CAST(SUM(e) AS BIGINT) AS total_events,
+       {S.half_up('SUM(e)', 'COUNT(*)', 2)} AS events_per_user, {S.half_up('SUM(s)', 'COUNT(*)', 2)} AS sessions_per_user,
+       CAST(SUM(rev) AS DECIMAL(18,2)) AS revenue
+FROM (SELECT {S.variant('gacha_pity_display')} AS variant, run_id, user_id,
+             COUNT(*) FILTER (WHERE event_name = 'gacha_summon') AS e,
+             COUNT(*) FILTER (WHERE event_name = 'session_start') AS s,
+             SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS rev
+      FROM game_events WHERE {S.variant('gacha_pity_display')} IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1
+"""
+
+AB_SUMMARY_SQL = f"""
+WITH e AS (SELECT run_id, user_id, days_since_install AS age, event_name = 'iap_purchase' AS buy,
+                  unnest(json_keys(ab_tests)) AS test_name, ab_tests
+           FROM game_events WHERE ab_tests IS NOT NULL AND json_type(ab_tests) = 'OBJECT'),
+p AS (SELECT test_name, json_extract_string(ab_tests, '$."' || test_name || '"') AS variant, run_id, user_id,
+             MAX(age) AS m, bool_or(buy) AS b
+      FROM e GROUP BY 1, 2, 3, 4)
+SELECT test_name, variant, COUNT(*) AS users,
+       {S.half_up('COUNT(*) FILTER (WHERE m >= 7)', 'COUNT(*)', 2, 100)} AS d7_retention,
+       {S.half_up('COUNT(*) FILTER (WHERE b)', 'COUNT(*)', 2, 100)} AS conversion
+FROM p WHERE variant IS NOT NULL AND variant <> '' GROUP BY 1, 2
+"""
+
+SRM_CHECK_SQL = f"""
+WITH o AS (SELECT {S.variant('onboarding_length')} AS variant, COUNT(DISTINCT {S.PLAYER_KEY}) AS users
+           FROM game_events WHERE event_name = 'session_start' AND {S.FIRST_SESSION}
+             AND {S.variant('onboarding_length')} IS NOT NULL GROUP BY 1),
+a AS (SELECT v.variant, v.weight, COALESCE(o.users, 0) AS users FROM ab_test_variants v LEFT JOIN o USING (variant)
+      WHERE v.test_name = 'onboarding_length'),
+e AS (SELECT *, SUM(users) OVER () * weight / SUM(weight) OVER () AS expected, SUM(users) OVER () AS total FROM a)
+SELECT 'onboarding_length' AS test_name, CAST(COUNT(*) AS INTEGER) AS variants, CAST(MAX(total) AS BIGINT) AS total,
+       SUM((users - expected) * (users - expected) / expected) AS chi_square, CAST(COUNT(*) - 1 AS INTEGER) AS df
+FROM e
+"""

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, is_first_session,
                                      named, named_in, pct, price, props, ratio, utc_date)
 
@@ -269,3 +270,120 @@ __all__ = ["daily_revenue", "arpdau", "daily_arpu_arppu", "cohort_conversion", "
            "vip_distribution", "vip_distribution_latest", "cohort_ltv", "whale_concentration",
            "payer_segments", "revenue_mix", "time_to_first_purchase", "repeat_purchase", "spend_tiers",
            "player_spend", "segment_of", "event_order"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_BUYS_SQL = f"""
+SELECT *, {S.PRICE} AS price, {S.EVENT_DATE} AS event_date FROM game_events WHERE event_name = 'iap_purchase'
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT event_date, CAST(SUM(price) AS DECIMAL(18,2)) AS revenue, COUNT(DISTINCT {S.PLAYER_KEY}) AS paying_users,
+       COUNT(*) AS transactions
+FROM ({_BUYS_SQL}) GROUP BY 1
+"""
+
+_PLAYER_DAYS_SQL = f"""
+SELECT {S.EVENT_DATE} AS event_date, run_id, user_id,
+       bool_or(event_name = 'session_start') AS active, bool_or(event_name = 'iap_purchase') AS paid,
+       SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS revenue
+FROM game_events WHERE event_name IN ('session_start', 'iap_purchase') GROUP BY 1, 2, 3
+"""
+
+ARPDAU_SQL = f"""
+SELECT event_date, dau, revenue, {S.half_up(S.cents('revenue'), 'dau * 100', 4)} AS arpdau
+FROM (SELECT event_date, COUNT(*) FILTER (WHERE active) AS dau, CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+      FROM ({_PLAYER_DAYS_SQL}) GROUP BY 1) WHERE dau > 0
+"""
+
+DAILY_ARPU_ARPPU_SQL = f"""
+SELECT event_date, dau, payers, revenue, {S.half_up(S.cents('revenue'), 'dau * 100', 4)} AS arpu,
+       {S.half_up(S.cents('revenue'), 'payers * 100', 4)} AS arppu
+FROM (SELECT event_date, COUNT(*) FILTER (WHERE active) AS dau, COUNT(*) FILTER (WHERE paid) AS payers,
+             CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+      FROM ({_PLAYER_DAYS_SQL}) GROUP BY 1) WHERE dau > 0
+"""
+
+COHORT_CONVERSION_SQL = f"""
+SELECT cohort_date, COUNT(*) AS total_users, COUNT(*) FILTER (WHERE paid) AS paying_users,
+       {S.half_up('COUNT(*) FILTER (WHERE paid)', 'COUNT(*)', 2, 100)} AS conversion_pct
+FROM (SELECT {S.COHORT} AS cohort_date, run_id, user_id, bool_or(event_name = 'iap_purchase') AS paid
+      FROM game_events WHERE {S.COHORT} IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1
+"""
+
+PRODUCT_REVENUE_SQL = f"""
+SELECT product_id, product_name, purchases, revenue, unique_buyers,
+       {S.half_up(S.cents('revenue'), 'purchases * 100', 2)} AS avg_price,
+       CAST(row_number() OVER (ORDER BY revenue DESC, product_id, product_name) AS INTEGER) AS rank
+FROM (SELECT {S.prop('product_id', 'VARCHAR', "''")} AS product_id,
+             {S.prop('product_name', 'VARCHAR', "''")} AS product_name,
+             COUNT(*) AS purchases, CAST(SUM(price) AS DECIMAL(18,2)) AS revenue,
+             COUNT(DISTINCT {S.PLAYER_KEY}) AS unique_buyers
+      FROM ({_BUYS_SQL}) GROUP BY 1, 2)
+"""
+
+VIP_DISTRIBUTION_SQL = f"""
+SELECT run_id, vip_level, COUNT(DISTINCT user_id) AS users FROM game_events
+WHERE event_name = 'player_state_snapshot' AND {S.EVENT_DATE} = DATE '2026-05-30' GROUP BY 1, 2
+"""
+
+REVENUE_MIX_SQL = f"""
+SELECT run_id, iap_revenue, ad_views, ad_revenue, CAST(iap_revenue + ad_revenue AS DECIMAL(18,2)) AS total_revenue,
+       {S.half_up(S.cents('iap_revenue'), S.cents('iap_revenue + ad_revenue'), 2, 100)} AS iap_share_pct,
+       {S.half_up(S.cents('ad_revenue'), S.cents('iap_revenue + ad_revenue'), 2, 100)} AS ad_share_pct
+FROM (SELECT run_id,
+             CAST(SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS DECIMAL(18,2)) AS iap_revenue,
+             COUNT(*) FILTER (WHERE event_name = 'ad_completed') AS ad_views,
+             CAST(COUNT(*) FILTER (WHERE event_name = 'ad_completed') * 0.02 AS DECIMAL(18,2)) AS ad_revenue
+      FROM game_events WHERE event_name IN ('iap_purchase', 'ad_completed') GROUP BY 1)
+"""
+
+TIME_TO_FIRST_PURCHASE_SQL = """
+SELECT CAST(d AS INTEGER) AS days_to_first_purchase, COUNT(*) AS users,
+       CAST(((COUNT(*)::HUGEINT * 20000) + SUM(COUNT(*)) OVER ()::HUGEINT) // (2 * SUM(COUNT(*)) OVER ()::HUGEINT)
+            AS DOUBLE) / 100 AS pct_of_payers
+FROM (SELECT run_id, user_id, MIN(days_since_install) AS d FROM game_events
+      WHERE event_name = 'iap_purchase' AND days_since_install IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+REPEAT_PURCHASE_SQL = f"""
+WITH c AS (SELECT run_id, user_id, COUNT(*) AS n FROM game_events WHERE event_name = 'iap_purchase' GROUP BY 1, 2),
+r AS (SELECT CAST(k.range AS INTEGER) AS purchase_number,
+             (SELECT COUNT(*) FROM c WHERE c.n >= k.range) AS players
+      FROM range(1, (SELECT COALESCE(MAX(n), 0) + 1 FROM c)) k)
+SELECT purchase_number, players,
+       {S.half_up('players', 'lag(players) OVER (ORDER BY purchase_number)', 2, 100)} AS step_conversion_pct,
+       {S.half_up('players', 'first_value(players) OVER (ORDER BY purchase_number)', 2, 100)} AS pct_of_payers
+FROM r
+"""
+
+COHORT_LTV_SQL = f"""
+WITH b AS (SELECT run_id, user_id, event_name, event_properties, {S.COHORT} AS cohort_date, days_since_install AS age
+           FROM game_events WHERE {S.COHORT} IS NOT NULL AND days_since_install IS NOT NULL),
+sizes AS (SELECT cohort_date, COUNT(DISTINCT run_id || '|' || user_id) AS cohort_size FROM b
+          WHERE event_name = 'session_start' AND {S.FIRST_SESSION} GROUP BY 1),
+rev AS (SELECT cohort_date, age, SUM({S.PRICE}) AS r FROM b WHERE event_name = 'iap_purchase' GROUP BY 1, 2),
+cum AS (SELECT cohort_date, CAST(age AS INTEGER) AS days_since_install,
+               CAST(SUM(r) OVER (PARTITION BY cohort_date ORDER BY age) AS DECIMAL(18,2)) AS cumulative_revenue
+        FROM rev)
+SELECT c.cohort_date, c.days_since_install, c.cumulative_revenue, s.cohort_size,
+       {S.half_up(S.cents('c.cumulative_revenue'), 's.cohort_size * 100', 4)} AS ltv
+FROM cum c JOIN sizes s ON c.cohort_date = s.cohort_date WHERE s.cohort_size > 0
+"""
+
+WHALE_CONCENTRATION_SQL = f"""
+WITH sp AS (SELECT run_id, user_id, SUM({S.PRICE}) AS spend FROM game_events WHERE event_name = 'iap_purchase'
+            GROUP BY 1, 2 HAVING SUM({S.PRICE}) > 0),
+ranked AS (SELECT spend, row_number() OVER (ORDER BY spend DESC) AS pos, COUNT(*) OVER () AS n FROM sp),
+tops AS (SELECT * FROM (VALUES (1), (5), (10)) t(top_pct))
+SELECT CAST(t.top_pct AS INTEGER) AS top_pct, CAST((SELECT COUNT(*) FROM sp) AS BIGINT) AS payers,
+       CAST(((SELECT COUNT(*) FROM sp) * t.top_pct + 99) // 100 AS BIGINT) AS payers_in_top,
+       CAST(COALESCE((SELECT SUM(spend) FROM ranked WHERE pos <= (n * t.top_pct + 99) // 100), 0) AS DECIMAL(18,2))
+         AS top_revenue,
+       CAST(COALESCE((SELECT SUM(spend) FROM sp), 0) AS DECIMAL(18,2)) AS total_revenue,
+       {S.half_up(S.cents('COALESCE((SELECT SUM(spend) FROM ranked WHERE pos <= (n * t.top_pct + 99) // 100), 0)'),
+                  S.cents('(SELECT SUM(spend) FROM sp)'), 1, 100)} AS share_pct
+FROM tops t
+"""

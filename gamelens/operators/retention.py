@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamelens.functions import sqltext as S
 from gamelens.functions.expr import PLAYER, cohort_date, named, pct
 
 AGE = "days_since_install"
@@ -109,3 +110,54 @@ def retention_anomalies(ev: DataFrame, min_size: int = 500, max_d1: float = 0.15
                     pct("d1_users", "cohort_size").alias("d1_retention"),
                     F.when((F.col("cohort_size") > min_size) & low, F.lit("ANOMALY"))
                      .otherwise(F.lit("OK")).alias("status"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_STARTS_SQL = f"""
+SELECT run_id, user_id, {S.COHORT} AS cohort_date, days_since_install AS age
+FROM game_events
+WHERE event_name = 'session_start' AND {S.COHORT} IS NOT NULL AND days_since_install IS NOT NULL
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH p AS (SELECT cohort_date, run_id, user_id, MAX(age) AS m FROM ({_STARTS_SQL}) GROUP BY 1, 2, 3),
+g AS (SELECT cohort_date, COUNT(*) AS d0_users, COUNT(*) FILTER (WHERE m >= 1) AS d1_users,
+             COUNT(*) FILTER (WHERE m >= 7) AS d7_users, COUNT(*) FILTER (WHERE m >= 14) AS d14_users,
+             COUNT(*) FILTER (WHERE m >= 30) AS d30_users FROM p GROUP BY 1)
+SELECT cohort_date, d0_users, d1_users, d7_users, d14_users, d30_users,
+       {S.half_up('d1_users', 'd0_users', 2, 100)} AS d1_retention,
+       {S.half_up('d7_users', 'd0_users', 2, 100)} AS d7_retention,
+       {S.half_up('d14_users', 'd0_users', 2, 100)} AS d14_retention,
+       {S.half_up('d30_users', 'd0_users', 2, 100)} AS d30_retention
+FROM g WHERE d0_users > 100
+"""
+
+RETENTION_MATRIX_SQL = f"""
+SELECT cohort_date, CAST(age AS INTEGER) AS day_n, COUNT(DISTINCT run_id || '|' || user_id) AS users
+FROM ({_STARTS_SQL}) WHERE age BETWEEN 0 AND 30 GROUP BY 1, 2
+"""
+
+RETENTION_ANOMALIES_SQL = f"""
+WITH p AS (SELECT cohort_date, run_id, user_id, MAX(age) AS m FROM ({_STARTS_SQL}) GROUP BY 1, 2, 3),
+g AS (SELECT cohort_date, COUNT(*) AS cohort_size, COUNT(*) FILTER (WHERE m >= 1) AS d1_users FROM p GROUP BY 1)
+SELECT cohort_date, cohort_size, d1_users, {S.half_up('d1_users', 'cohort_size', 2, 100)} AS d1_retention,
+       CASE WHEN cohort_size > 500 AND d1_users * 100 < 15 * cohort_size THEN 'ANOMALY' ELSE 'OK' END AS status
+FROM g
+"""
+
+RETENTION_CURVE_SQL = f"""
+WITH s AS ({_STARTS_SQL}),
+sizes AS (SELECT cohort_date, COUNT(DISTINCT run_id || '|' || user_id) AS size FROM s
+          WHERE cohort_date <= DATE '2026-05-30' GROUP BY 1),
+days AS (SELECT CAST(range AS INTEGER) AS day_n FROM range(0, 31)),
+pooled AS (SELECT d.day_n, COUNT(z.cohort_date) AS cohorts, SUM(z.size) AS cohort_players
+           FROM days d LEFT JOIN sizes z ON z.cohort_date + d.day_n <= DATE '2026-05-30' GROUP BY 1),
+act AS (SELECT CAST(age AS INTEGER) AS day_n, COUNT(DISTINCT run_id || '|' || user_id) AS active_players
+        FROM s WHERE age BETWEEN 0 AND 30 AND cohort_date <= DATE '2026-05-30'
+          AND cohort_date + CAST(age AS INTEGER) <= DATE '2026-05-30' GROUP BY 1)
+SELECT p.day_n, CAST(p.cohorts AS BIGINT) AS cohorts, CAST(COALESCE(p.cohort_players, 0) AS BIGINT) AS cohort_players,
+       CAST(COALESCE(a.active_players, 0) AS BIGINT) AS active_players,
+       CASE WHEN COALESCE(p.cohort_players, 0) > 0 THEN COALESCE(a.active_players, 0) / p.cohort_players END AS retention
+FROM pooled p LEFT JOIN act a ON p.day_n = a.day_n
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gamelens.functions import sqltext as S
 from gamelens.functions.expr import MONEY, PLAYER, named, pct, price, ratio, utc_date
 from gamelens.operators.monetization import daily_revenue, segment_of
 from gamelens.operators.traffic import installs, player_profile
@@ -117,3 +118,42 @@ def diff_runs(ev: DataFrame, run_a: str, run_b: str) -> DataFrame:
     only_b = b.exceptAll(a).withColumn("side", F.lit("b_only"))
     out = only_a.unionByName(only_b)
     return out.select("side", *[c for c in out.columns if c != "side"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LIST_RUNS_SQL = f"""
+SELECT run_id, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users, MIN({S.EVENT_DATE}) AS first_date,
+       MAX({S.EVENT_DATE}) AS last_date, CAST(MAX({S.EVENT_DATE}) - MIN({S.EVENT_DATE}) + 1 AS INTEGER) AS days
+FROM game_events GROUP BY 1
+"""
+
+RUN_KPIS_SQL = f"""
+SELECT run_id, COUNT(*) AS users, CAST(SUM(n) AS BIGINT) AS purchases, COUNT(*) FILTER (WHERE n > 0) AS payers,
+       {S.half_up('COUNT(*) FILTER (WHERE n > 0)', 'COUNT(*)', 2, 100)} AS conversion_pct,
+       CAST(SUM(rev) AS DECIMAL(18,2)) AS revenue, {S.half_up(S.cents('SUM(rev)'), 'COUNT(*) * 100', 2)} AS arpu
+FROM (SELECT run_id, user_id, COUNT(*) FILTER (WHERE event_name = 'iap_purchase') AS n,
+             SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS rev
+      FROM game_events GROUP BY 1, 2) GROUP BY 1
+"""
+
+RUN_RETENTION_SQL = f"""
+SELECT run_id, COUNT(*) AS users, COUNT(*) FILTER (WHERE m >= 1) AS d1_users, COUNT(*) FILTER (WHERE m >= 7) AS d7_users,
+       COUNT(*) FILTER (WHERE m >= 30) AS d30_users,
+       {S.half_up('COUNT(*) FILTER (WHERE m >= 1)', 'COUNT(*)', 2, 100)} AS d1_retention,
+       {S.half_up('COUNT(*) FILTER (WHERE m >= 7)', 'COUNT(*)', 2, 100)} AS d7_retention,
+       {S.half_up('COUNT(*) FILTER (WHERE m >= 30)', 'COUNT(*)', 2, 100)} AS d30_retention
+FROM (SELECT run_id, user_id, MAX(days_since_install) AS m FROM game_events
+      WHERE event_name = 'session_start' AND days_since_install IS NOT NULL GROUP BY 1, 2) GROUP BY 1
+"""
+
+RUN_DAU_SQL = f"""
+SELECT run_id, {S.EVENT_DATE} AS event_date, COUNT(DISTINCT user_id) AS dau
+FROM game_events WHERE event_name = 'session_start' GROUP BY 1, 2
+"""
+
+RUN_REVENUE_SQL = f"""
+SELECT run_id, {S.EVENT_DATE} AS event_date, CAST(SUM({S.PRICE}) AS DECIMAL(18,2)) AS revenue,
+       COUNT(DISTINCT user_id) AS payers
+FROM game_events WHERE event_name = 'iap_purchase' GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, install_source,
                                      is_first_session, named, named_in, pct, price, props, ratio,
                                      utc_date)
@@ -170,3 +171,52 @@ def channel_roi(ev: DataFrame, cac: DataFrame) -> DataFrame:
     return out.select("source", "installs", "revenue", "ltv", "cac_usd",
                       (F.col("installs") * F.col("cac_usd")).alias("spend"),
                       F.when(F.col("cac_usd") != 0, ratio("ltv", "cac_usd", 4)).alias("roi"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PROFILE_SQL = f"""
+SELECT run_id, user_id,
+       bool_or(event_name = 'session_start' AND {S.FIRST_SESSION}) AS installed,
+       COALESCE(arg_min({S.SOURCE}, (event_timestamp, event_id))
+                FILTER (WHERE event_name = 'session_start' AND {S.FIRST_SESSION}), '') AS source,
+       MAX(days_since_install) FILTER (WHERE event_name = 'session_start') AS max_start_age,
+       COUNT(*) FILTER (WHERE event_name = 'session_end') AS ends,
+       MAX(days_since_install) FILTER (WHERE event_name = 'session_end') AS max_end_age,
+       SUM({S.prop('session_duration_sec', 'BIGINT', '0')}) FILTER (WHERE event_name = 'session_end') AS end_seconds,
+       COUNT(*) FILTER (WHERE event_name = 'iap_purchase') AS purchases,
+       SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS revenue
+FROM game_events GROUP BY 1, 2
+"""
+
+SOURCE_QUALITY_SQL = f"""
+SELECT source, installs, {S.half_up('d1', 'installs', 2, 100)} AS d1_retention,
+       {S.half_up('d7', 'installs', 2, 100)} AS d7_retention, {S.half_up('payers', 'installs', 2, 100)} AS conversion_pct,
+       revenue, {S.half_up(S.cents('revenue'), 'installs * 100', 2)} AS arpu,
+       CAST(row_number() OVER (ORDER BY installs DESC, source ASC) AS INTEGER) AS rank
+FROM (SELECT source, COUNT(*) AS installs, COUNT(*) FILTER (WHERE max_start_age >= 1) AS d1,
+             COUNT(*) FILTER (WHERE max_start_age >= 7) AS d7, COUNT(*) FILTER (WHERE purchases > 0) AS payers,
+             CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+      FROM ({_PROFILE_SQL}) WHERE installed GROUP BY 1)
+"""
+
+FRAUD_PROFILE_SQL = f"""
+SELECT source, COUNT(*) AS users,
+       {S.half_up('COUNT(*) FILTER (WHERE max_end_age >= 1)', 'COUNT(*)', 2, 100)} AS d1_ret,
+       {S.half_up('COUNT(*) FILTER (WHERE max_end_age >= 7)', 'COUNT(*)', 2, 100)} AS d7_ret,
+       {S.half_up('SUM(end_seconds)', 'SUM(ends)', 0)} AS avg_session_sec
+FROM ({_PROFILE_SQL}) WHERE installed AND ends > 0 GROUP BY 1
+"""
+
+SUSPECTED_BOTS_SQL = f"""
+WITH prog AS (SELECT run_id, user_id, COUNT(*) FILTER (WHERE event_name IN ('tutorial_complete', 'stage_complete')) AS progress,
+                COUNT(*) FILTER (WHERE event_name = 'session_start') AS starts
+         FROM game_events GROUP BY 1, 2),
+f AS (SELECT p.source, (prog.starts <= 2 AND COALESCE(p.end_seconds, 0) <= 300 AND prog.progress = 0
+                        AND p.purchases = 0) AS suspect
+      FROM ({_PROFILE_SQL}) p JOIN prog USING (run_id, user_id) WHERE p.installed),
+g AS (SELECT source, COUNT(*) AS installs, COUNT(*) FILTER (WHERE suspect) AS suspected FROM f GROUP BY 1)
+SELECT g.source, installs, suspected, {S.half_up('suspected', 'installs', 2, 100)} AS suspected_pct, c.cac_usd,
+       CAST(suspected * CAST(c.cac_usd AS DECIMAL(18,6)) AS DECIMAL(18,2)) AS wasted_spend
+FROM g LEFT JOIN acquisition_costs c ON g.source = c.install_source
+"""

@@ -21,11 +21,14 @@ touched partition with dynamic partition overwrite.
 from __future__ import annotations
 
 import contextlib
+import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamelens.functions.expr import utc_date
 from gamelens.sources.schema import CANONICAL_SCHEMA, STORE_PARTITIONS, STORE_SORT
 
 
@@ -54,10 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
     Stored tables and stream checkpoints live below it, never on a
     machine-local folder.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-                           "to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                               "to a folder shared by the cluster")
+        # In local mode the machine's own disk is the shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gamelens-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
@@ -73,11 +81,25 @@ def _columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def create_events_table(spark: SparkSession, table: str) -> str:
-    """Create the (empty) stored events table if it does not exist."""
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CANONICAL_SCHEMA.fields)
-    parts = ", ".join(STORE_PARTITIONS)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({fields}) USING parquet PARTITIONED BY ({parts})")
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """Partition columns of a catalog table, in partition order."""
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def create_events_table(spark: SparkSession, table: str, batch_partition: bool = False) -> str:
+    """Create the (empty) stored events table if it does not exist.
+
+    With ``batch_partition`` a last partition level ``batch_id`` is added, so
+    a stream can overwrite exactly the rows of one micro-batch when Spark
+    replays it after a failure.
+    """
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in CANONICAL_SCHEMA.fields]
+    parts = list(STORE_PARTITIONS)
+    if batch_partition:
+        fields.append("`batch_id` bigint")
+        parts.append("batch_id")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(fields)}) USING parquet "
+              f"PARTITIONED BY ({', '.join(parts)})")
     return table
 
 
@@ -100,21 +122,34 @@ def load_run(ev: DataFrame, table: str, run_id: str | None = None) -> None:
     _clustered(ev, _columns(spark, table)).write.insertInto(table)
 
 
-def replace_run(ev: DataFrame, table: str, run_id: str) -> None:
-    """Replace every stored row of ``run_id`` by ``ev`` (relabelled to the run)."""
-    spark = ev.sparkSession
+def overwrite_run(df: DataFrame, table: str, run_id: str, cluster: bool = False) -> None:
+    """Replace every partition of ``run_id`` in a table partitioned by run first.
+
+    ``INSERT OVERWRITE ... PARTITION (run_id = ...)`` in static mode drops all
+    of the run's stored partitions (also months the new rows lack) and leaves
+    other runs untouched.
+    """
+    spark = df.sparkSession
     cols = [c for c in _columns(spark, table) if c != "run_id"]
-    staged = _clustered(ev.withColumn("run_id", F.lit(run_id)), cols + ["run_id"]).drop("run_id")
+    rest = [p for p in partition_columns(spark, table) if p != "run_id"]
+    staged = df.withColumn("run_id", F.lit(run_id))
+    staged = _clustered(staged, cols + ["run_id"]) if cluster else staged.select(*cols, "run_id")
     view = f"gamelens_replace_{uuid.uuid4().hex[:12]}"
-    staged.createOrReplaceTempView(view)
+    staged.drop("run_id").createOrReplaceTempView(view)
+    spec = ", ".join([f"run_id = {sql_text(run_id)}", *rest])
     try:
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = {sql_text(run_id)}) "
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
                       f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
 
 
+def replace_run(ev: DataFrame, table: str, run_id: str) -> None:
+    """Replace every stored row of ``run_id`` by ``ev`` (relabelled to the run)."""
+    overwrite_run(ev, table, run_id, cluster=True)
+
+
 def run_partitions(spark: SparkSession, table: str, run_id: str) -> list[str]:
     """Partition specs (``k=v/k=v``) of one run, from the catalog."""
     rows = spark.sql(f"SHOW PARTITIONS {table} PARTITION (run_id = {sql_text(run_id)})").collect()
@@ -136,7 +171,6 @@ def drop_run_partitions(spark: SparkSession, table: str, run_id: str) -> int:
 
 def _unescape(v: str) -> str:
     """Undo the path escaping of partition values (``%xx``)."""
-    from urllib.parse import unquote
     return unquote(v)
 
 
@@ -160,7 +194,6 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
 def run_stats(ev: DataFrame) -> DataFrame:
     """Per run: rows, distinct users, first and last UTC date and day span."""
-    from gamelens.functions.expr import utc_date
     d = utc_date("event_timestamp")
     return (ev.groupBy("run_id")
               .agg(F.count("*").alias("events"),
