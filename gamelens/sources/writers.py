@@ -50,9 +50,17 @@ def to_wire_lines(ev: DataFrame) -> DataFrame:
         F.struct(*[F.col(c) for c in DEVICE_FIELDS]).alias("device"),
         F.struct(*user_cols).alias("user_properties"),
         ab.alias("ab_tests"),
-        F.try_parse_json(F.col("event_properties")).alias("event_properties"),
     )
-    return ev.select("event_id", F.to_json(obj, {"ignoreNullFields": "false"}).alias("line"))
+    envelope = F.to_json(obj, {"ignoreNullFields": "false"})
+    # The payload is spliced in as stored, so its keys, values and JSON nulls
+    # survive exactly; text that is not a JSON object is written as a string.
+    ep = F.col("event_properties")
+    payload = (F.when(F.json_object_keys(ep).isNotNull(), ep)
+                .otherwise(F.regexp_extract(F.to_json(F.array(ep)), r"^\[(.*)\]$", 1)))
+    payload = F.coalesce(payload, F.lit("null"))
+    line = F.concat(F.expr("substring(_envelope, 1, length(_envelope) - 1)"),
+                    F.lit(',"event_properties":'), payload, F.lit("}"))
+    return ev.select("event_id", envelope.alias("_envelope"), ep).select("event_id", line.alias("line"))
 
 
 def write_events_jsonl(ev: DataFrame, path: str, compression: str | None = None,
