@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (PLAYER, ab_map, cohort_date, event_order, install_source,
                                      is_first_session, month_key, named, norm_country,
                                      norm_platform, price, props, utc_date, variant)
@@ -259,3 +260,68 @@ __all__ = [
     "player_variants", "dataset_overview", "installed_players", "test_units", "test_members",
     "first_session_starts", "day7_return", "with_event_date", "month_key", "price",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DATASET_OVERVIEW_SQL = f"""
+SELECT COUNT(*) AS events, COUNT(DISTINCT {S.PLAYER_KEY}) AS players, COUNT(DISTINCT user_id) AS user_ids,
+       COUNT(DISTINCT run_id) AS runs, list(DISTINCT event_name ORDER BY event_name) AS event_names,
+       MIN(event_timestamp) AS first_ts, MAX(event_timestamp) AS last_ts
+FROM game_events
+"""
+
+EXTRACT_PROPERTIES_SQL = f"""
+SELECT run_id, event_id, event_name, {S.prop('install_source', 'VARCHAR', "''")} AS install_source,
+       {S.prop('is_first_session', 'BOOLEAN', 'false')} AS is_first_session,
+       {S.prop('session_duration_sec', 'BIGINT', '0')} AS session_duration_sec,
+       {S.prop('price_usd', 'DOUBLE', '0.0')} AS price_usd, {S.prop('product_id', 'VARCHAR', "''")} AS product_id
+FROM game_events
+"""
+
+EXPLODE_PROPERTY_SQL = """
+WITH e AS (SELECT run_id, user_id, event_id, json_extract_string(event_properties, '$.stage_id') AS stage_id,
+                  CASE WHEN json_type(event_properties, '$.loot_items') = 'ARRAY'
+                       THEN json_extract(event_properties, '$.loot_items') END AS items
+           FROM game_events WHERE event_name = 'stage_complete'),
+n AS (SELECT *, CAST(CASE WHEN items IS NULL THEN 0 ELSE json_array_length(items) END AS BIGINT) AS k FROM e),
+x AS (SELECT *, unnest(range(0, k)) AS i FROM n WHERE k > 0)
+SELECT run_id, user_id, event_id, stage_id, CAST(i AS INTEGER) AS pos,
+       json_extract_string(items, '$[' || i || '].item_id') AS item_id,
+       json_extract_string(items, '$[' || i || '].item_type') AS item_type
+FROM x
+UNION ALL
+SELECT run_id, user_id, event_id, stage_id, NULL, NULL, NULL FROM n WHERE k = 0
+"""
+
+FILTER_EVENTS_SQL = f"""
+WITH src AS (SELECT run_id, user_id, arg_min({S.SOURCE}, (event_timestamp, event_id)) AS source FROM game_events
+             WHERE event_name = 'session_start' AND {S.FIRST_SESSION} GROUP BY 1, 2)
+SELECT g.* FROM game_events g JOIN src USING (run_id, user_id)
+WHERE g.run_id IN ('baseline', 'bad_traffic')
+  AND {S.EVENT_DATE} BETWEEN DATE '2026-03-10' AND DATE '2026-04-09'
+  AND g.event_name IN ('session_start', 'iap_purchase') AND lower(trim(g.platform)) = 'ios'
+  AND upper(trim(g.country)) IN ('RU', 'US') AND src.source = 'organic'
+  AND json_extract_string(g.ab_tests, '$.onboarding_length') = 'short'
+"""
+
+USER_DIMENSION_SQL = f"""
+WITH o AS (SELECT *, (event_timestamp, event_id) AS ord, event_name = 'session_start' AS st,
+                  event_name = 'session_start' AND {S.FIRST_SESSION} AS fs FROM game_events),
+kv AS (SELECT run_id, user_id, ord, k, json_extract_string(ab_tests, '$."' || k || '"') AS v
+       FROM (SELECT run_id, user_id, ab_tests, (event_timestamp, event_id) AS ord, unnest(json_keys(ab_tests)) AS k
+             FROM game_events WHERE ab_tests IS NOT NULL AND json_type(ab_tests) = 'OBJECT')),
+pv AS (SELECT run_id, user_id, k, arg_min(v, ord) AS v FROM kv WHERE v IS NOT NULL AND v <> '' GROUP BY 1, 2, 3),
+vm AS (SELECT run_id, user_id, map_from_entries(list((k, v))) AS variants FROM pv GROUP BY 1, 2),
+d AS (SELECT run_id, user_id, MIN({S.COHORT}) AS cohort_date, bool_or(fs) AS installed,
+       CASE WHEN bool_or(fs) THEN arg_min({S.SOURCE}, ord) FILTER (WHERE fs)
+            ELSE arg_min({S.SOURCE}, ord) FILTER (WHERE st) END AS install_source,
+       arg_min({S.PLATFORM}, ord) FILTER (WHERE {S.PLATFORM} IS NOT NULL) AS platform,
+       arg_min({S.COUNTRY}, ord) FILTER (WHERE {S.COUNTRY} IS NOT NULL) AS country,
+       MAX(days_since_install) AS max_age, COUNT(*) FILTER (WHERE st) AS sessions,
+       COUNT(*) FILTER (WHERE event_name = 'iap_purchase') AS purchases,
+       CAST(SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS DECIMAL(18,2)) AS revenue,
+       COUNT(*) FILTER (WHERE event_name = 'ad_completed') AS ad_views
+FROM o GROUP BY 1, 2)
+SELECT d.*, COALESCE(vm.variants, MAP {{}}) AS variants FROM d LEFT JOIN vm USING (run_id, user_id)
+"""

@@ -239,3 +239,45 @@ SELECT COALESCE(d.chapter, f.chapter) AS chapter, COALESCE(d.users, 0) AS users,
        COALESCE(d.completions, 0) AS completions, COALESCE(f.players_reached, 0) AS players_reached
 FROM done d FULL OUTER JOIN far f ON d.chapter = f.chapter
 """
+
+ACTIVE_USERS_SQL = f"""
+WITH pd AS (SELECT DISTINCT {S.PLAYER_KEY} AS p, {S.EVENT_DATE} AS d FROM game_events WHERE event_name = 'session_start'),
+dates AS (SELECT DISTINCT d FROM pd),
+g AS (SELECT x.d AS event_date, COUNT(DISTINCT CASE WHEN pd.d = x.d THEN pd.p END) AS dau,
+             COUNT(DISTINCT CASE WHEN pd.d > x.d - 7 THEN pd.p END) AS wau, COUNT(DISTINCT pd.p) AS mau
+      FROM dates x JOIN pd ON pd.d BETWEEN x.d - 29 AND x.d GROUP BY x.d)
+SELECT event_date, dau, wau, mau, {S.half_up('dau', 'mau', 4)} AS stickiness FROM g
+"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH s AS (
+  SELECT run_id, user_id, session_id, MIN(event_timestamp) AS start_ts, MAX(event_timestamp) AS end_ts,
+         MAX({S.prop('session_duration_sec', 'BIGINT')}) FILTER (WHERE event_name = 'session_end') AS logged_duration_sec,
+         COUNT(*) FILTER (WHERE event_name <> 'session_end') AS events,
+         COUNT(*) FILTER (WHERE event_name = 'stage_start') AS stages,
+         COALESCE(SUM({S.prop('amount', 'BIGINT', '0')}) FILTER (WHERE event_name = 'economy_sink'
+                  AND {S.prop('currency')} = 'gems'), 0) AS gems_spent,
+         COALESCE(SUM({S.prop('amount', 'BIGINT', '0')}) FILTER (WHERE event_name = 'economy_sink'
+                  AND {S.prop('currency')} = 'gold'), 0) AS gold_spent,
+         bool_or(event_name = 'session_end') AS has_end
+  FROM game_events WHERE session_id IS NOT NULL AND session_id <> '' GROUP BY 1, 2, 3)
+SELECT run_id, user_id, session_id, start_ts, end_ts,
+       CAST(floor(epoch_us(end_ts) / 1e6 - epoch_us(start_ts) / 1e6) AS BIGINT) AS duration_sec,
+       CAST(logged_duration_sec AS BIGINT) AS logged_duration_sec, events, stages,
+       CAST(gems_spent AS BIGINT) AS gems_spent, CAST(gold_spent AS BIGINT) AS gold_spent, has_end,
+       CAST(row_number() OVER w AS INTEGER) AS ordinal,
+       CAST(floor((epoch_us(start_ts) - lag(epoch_us(end_ts)) OVER w) / 1e6) AS BIGINT) AS gap_sec
+FROM s WINDOW w AS (PARTITION BY run_id, user_id ORDER BY start_ts, session_id)
+"""
+
+LOGIN_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT run_id, user_id, {S.EVENT_DATE} AS active_date FROM game_events
+           WHERE event_name = 'session_start'),
+g AS (SELECT *, active_date - CAST(row_number() OVER (PARTITION BY run_id, user_id ORDER BY active_date) AS INTEGER) AS grp
+      FROM d),
+s AS (SELECT run_id, user_id, active_date,
+             CAST(row_number() OVER (PARTITION BY run_id, user_id, grp ORDER BY active_date) AS INTEGER) AS streak FROM g)
+SELECT run_id, user_id, active_date, streak,
+       CAST(MAX(streak) OVER (PARTITION BY run_id, user_id ORDER BY active_date) AS INTEGER) AS best_streak
+FROM s
+"""

@@ -464,3 +464,131 @@ SELECT 'onboarding_length' AS test_name, CAST(COUNT(*) AS INTEGER) AS variants,
        SUM((users - expected) * (users - expected) / expected) AS chi_square, CAST(COUNT(*) - 1 AS INTEGER) AS df
 FROM e
 """
+
+AB_TOTAL_REVENUE_SQL = f"""
+WITH m AS (SELECT DISTINCT run_id, user_id, {S.variant('ad_reward_amount')} AS variant FROM game_events
+           WHERE {S.variant('ad_reward_amount')} IS NOT NULL),
+p AS (SELECT run_id, user_id, SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS rev,
+             COUNT(*) FILTER (WHERE event_name = 'ad_completed') AS ads FROM game_events GROUP BY 1, 2),
+g AS (SELECT variant, COUNT(*) AS total_users, SUM(COALESCE(rev, 0)) AS rev, SUM(COALESCE(ads, 0)) AS ads
+      FROM m LEFT JOIN p USING (run_id, user_id) GROUP BY 1),
+r AS (SELECT variant, total_users, {S.half_up(S.cents('rev'), 'total_users * 100', 4)} AS iap_arpu,
+             {S.half_up('ads', 'total_users', 2)} AS avg_ad_views,
+             {S.half_up('ads * 2', 'total_users * 100', 4)} AS est_ad_arpu FROM g)
+SELECT *, CAST(round(CAST(iap_arpu AS DECIMAL(20,4)) + CAST(est_ad_arpu AS DECIMAL(20,4)), 4) AS DOUBLE) AS total_arpu FROM r
+"""
+
+AB_LATE_CONVERSION_SQL = f"""
+WITH m AS (SELECT DISTINCT run_id, user_id, {S.variant('late_game_offer')} AS variant FROM game_events
+           WHERE days_since_install >= 30 AND {S.variant('late_game_offer')} IS NOT NULL),
+p AS (SELECT run_id, user_id,
+             bool_or(event_name = 'iap_purchase' AND days_since_install >= 30) AS paid,
+             SUM(CASE WHEN event_name = 'iap_purchase' AND days_since_install >= 30 THEN {S.PRICE} ELSE 0 END) AS rev,
+             bool_or(event_name = 'session_start' AND days_since_install BETWEEN 31 AND 60) AS back
+      FROM game_events GROUP BY 1, 2)
+SELECT variant, COUNT(*) AS users, COUNT(*) FILTER (WHERE paid) AS d30_payers,
+       {S.half_up('COUNT(*) FILTER (WHERE paid)', 'COUNT(*)', 2, 100)} AS d30_conversion,
+       {S.half_up(S.cents('SUM(COALESCE(rev, 0))'), 'COUNT(*) * 100', 4)} AS revenue_per_user,
+       COUNT(*) FILTER (WHERE back) AS returned_d30_d60
+FROM m LEFT JOIN p USING (run_id, user_id) GROUP BY 1
+"""
+
+_UNITS_SQL = """
+SELECT run_id, user_id, arg_min(v, (event_timestamp, event_id)) AS variant{extra}
+FROM (SELECT *, NULLIF(json_extract_string(ab_tests, '$.{test}'), '') AS v FROM game_events
+      WHERE event_name = 'session_start'
+        AND COALESCE(TRY_CAST(json_extract_string(event_properties, '$.is_first_session') AS BOOLEAN), false))
+WHERE v IS NOT NULL GROUP BY 1, 2
+"""
+
+_D7_SQL = """
+SELECT u.*, CASE WHEN EXISTS (SELECT 1 FROM game_events g WHERE g.event_name = 'session_start'
+                              AND g.days_since_install >= 7 AND g.run_id = u.run_id AND g.user_id = u.user_id)
+            THEN 1.0 ELSE 0.0 END AS metric
+FROM ({units}) u
+"""
+
+AB_ONBOARDING_SQL = f"""
+WITH u AS ({_UNITS_SQL.format(test='onboarding_length', extra='')}),
+p AS (SELECT run_id, user_id, COUNT(*) FILTER (WHERE event_name = 'tutorial_complete') AS tut,
+             SUM({S.prop('total_duration_sec', 'DOUBLE')}) FILTER (WHERE event_name = 'tutorial_complete') AS dur,
+             COUNT({S.prop('total_duration_sec', 'DOUBLE')}) FILTER (WHERE event_name = 'tutorial_complete') AS ndur,
+             COUNT(*) FILTER (WHERE event_name = 'session_start' AND days_since_install = 1) AS d1
+      FROM game_events GROUP BY 1, 2),
+g AS (SELECT variant, COUNT(*) AS installs, COUNT(*) FILTER (WHERE tut > 0) AS completed, SUM(dur) AS dur,
+             SUM(ndur) AS ndur, SUM(COALESCE(d1, 0)) AS d1
+      FROM u LEFT JOIN p USING (run_id, user_id) GROUP BY 1)
+SELECT variant, installs, completed, {S.half_up('completed', 'installs', 2, 100)} AS completion_pct,
+       CASE WHEN ndur > 0 THEN CAST(round(CAST(dur AS DECIMAL(30,6)) / ndur, 2) AS DOUBLE) END AS avg_tutorial_sec,
+       {S.half_up('d1', 'installs', 2)} AS day1_sessions_per_install
+FROM g
+"""
+
+AB_POWER_SQL = f"""
+WITH u AS ({_D7_SQL.format(units=_UNITS_SQL.format(test='onboarding_length', extra=''))}),
+s AS (SELECT variant, COUNT(*) AS n_actual, var_samp(metric) AS v FROM u GROUP BY 1),
+c AS (SELECT MAX(v) FILTER (WHERE variant = 'control') AS sigma2 FROM s)
+SELECT variant, n_actual, sigma2,
+       CAST(ceil(2.0 * sigma2 * (1.959964 + 0.841621) * (1.959964 + 0.841621) / (0.02 * 0.02)) AS BIGINT) AS n_required,
+       n_actual >= CAST(ceil(2.0 * sigma2 * (1.959964 + 0.841621) * (1.959964 + 0.841621) / (0.02 * 0.02)) AS BIGINT)
+         AS powered
+FROM s, c
+"""
+
+AB_SEGMENT_EFFECTS_SQL = f"""
+WITH u AS ({_D7_SQL.format(units=_UNITS_SQL.format(
+    test='onboarding_length',
+    extra=", arg_min(NULLIF(lower(trim(platform)), ''), (event_timestamp, event_id)) AS platform, "
+          "arg_min(COALESCE(json_extract_string(event_properties, '$.install_source'), ''), "
+          "(event_timestamp, event_id)) AS install_source"))}),
+seg AS (SELECT 'all' AS segment, 'all' AS segment_value, variant, metric FROM u
+        UNION ALL SELECT 'platform', platform, variant, metric FROM u
+        UNION ALL SELECT 'install_source', install_source, variant, metric FROM u),
+st AS (SELECT segment, segment_value, variant, COUNT(*) AS n, AVG(metric) AS mean, var_pop(metric) AS vp
+       FROM seg GROUP BY 1, 2, 3)
+SELECT t.segment, t.segment_value, t.variant, COALESCE(c.n, 0) AS n_control, t.n AS n_treatment,
+       c.mean AS mean_control, t.mean AS mean_treatment, t.mean - c.mean AS diff,
+       t.mean - c.mean - 1.96 * sqrt(c.vp / c.n + t.vp / t.n) AS ci_low,
+       t.mean - c.mean + 1.96 * sqrt(c.vp / c.n + t.vp / t.n) AS ci_high,
+       CASE WHEN c.mean <> 0 THEN (t.mean - c.mean) / c.mean END AS relative_lift
+FROM st t LEFT JOIN st c ON c.segment = t.segment AND c.segment_value IS NOT DISTINCT FROM t.segment_value
+                          AND c.variant = 'control'
+WHERE t.variant <> 'control'
+"""
+
+AB_INTERACTION_SQL = f"""
+WITH f AS (SELECT run_id, user_id, arg_min({S.variant('onboarding_length')}, (event_timestamp, event_id)) AS variant_a,
+                  arg_min({S.variant('energy_regen_rate')}, (event_timestamp, event_id)) AS variant_b
+           FROM game_events WHERE event_name = 'session_start' AND {S.FIRST_SESSION} GROUP BY 1, 2),
+u AS ({_D7_SQL.format(units="SELECT * FROM f WHERE variant_a IS NOT NULL AND variant_b IS NOT NULL")}),
+c AS (SELECT variant_a, variant_b, COUNT(*) AS n, AVG(metric) AS mean, var_pop(metric) / COUNT(*) AS se2
+      FROM u GROUP BY 1, 2)
+SELECT x.variant_a, x.variant_b, x.n, x.mean,
+       CASE WHEN x.variant_a <> 'control' AND x.variant_b <> 'control' AND ac.mean IS NOT NULL
+                 AND cb.mean IS NOT NULL AND cc.mean IS NOT NULL
+            THEN x.mean - ac.mean - cb.mean + cc.mean END AS did,
+       CASE WHEN x.variant_a <> 'control' AND x.variant_b <> 'control' AND ac.mean IS NOT NULL
+                 AND cb.mean IS NOT NULL AND cc.mean IS NOT NULL
+            THEN sqrt(x.se2 + ac.se2 + cb.se2 + cc.se2) END AS did_se
+FROM c x LEFT JOIN c ac ON ac.variant_a = x.variant_a AND ac.variant_b = 'control'
+         LEFT JOIN c cb ON cb.variant_a = 'control' AND cb.variant_b = x.variant_b
+         LEFT JOIN c cc ON cc.variant_a = 'control' AND cc.variant_b = 'control'
+"""
+
+ASSIGN_VARIANTS_SQL = """
+WITH players AS (SELECT run_id, user_id, MAX(days_since_install) AS max_age FROM game_events GROUP BY 1, 2),
+shares AS (SELECT *, weight / SUM(weight) OVER (PARTITION BY test_name) AS share FROM ab_test_variants WHERE enabled),
+arms AS (SELECT test_name, variant, variant_order, min_days_since_install AS min_age,
+                SUM(share) OVER (PARTITION BY test_name ORDER BY variant_order
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+         FROM shares),
+tests AS (SELECT test_name, MIN(min_age) AS min_age FROM arms GROUP BY 1),
+pairs AS (SELECT p.run_id, p.user_id, t.test_name,
+                 CAST((('0x' || md5('42:' || t.test_name || ':' || p.user_id))::UHUGEINT % 10000) AS INTEGER) AS bucket
+          FROM players p JOIN tests t ON t.min_age IS NULL OR p.max_age >= t.min_age)
+SELECT run_id, user_id, test_name, bucket,
+       COALESCE((SELECT arg_min(variant, variant_order) FROM arms a WHERE a.test_name = pairs.test_name
+                 AND a.cum > pairs.bucket / 10000.0),
+                (SELECT arg_max(variant, variant_order) FROM arms a WHERE a.test_name = pairs.test_name)) AS variant
+FROM pairs
+"""

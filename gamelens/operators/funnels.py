@@ -109,3 +109,19 @@ SELECT {S.prop('step_name', 'VARCHAR', "''")} AS step_name, {S.prop('step_number
        COUNT(*) FILTER (WHERE {S.prop('is_skipped', 'BOOLEAN', 'false')}) AS skipped
 FROM game_events WHERE event_name = 'tutorial_step' GROUP BY 1, 2
 """
+
+FUNNEL_RATES_SQL = f"""
+WITH f AS (SELECT run_id, user_id,
+                  arg_min({S.PLATFORM}, (event_timestamp, event_id)) FILTER (WHERE platform IS NOT NULL) AS platform,
+                  bool_or(event_name = 'session_start' AND {S.FIRST_SESSION}) AS s0,
+                  bool_or(event_name = 'tutorial_complete') AS s1, bool_or(event_name = 'gacha_summon') AS s2,
+                  bool_or(event_name = 'iap_purchase') AS s3
+           FROM game_events GROUP BY 1, 2),
+g AS (SELECT platform, COUNT(*) FILTER (WHERE s0) AS installs, COUNT(*) FILTER (WHERE s1) AS tutorial_complete,
+             COUNT(*) FILTER (WHERE s2) AS did_gacha, COUNT(*) FILTER (WHERE s3) AS did_purchase FROM f GROUP BY 1)
+SELECT platform, installs, tutorial_complete, did_gacha, did_purchase,
+       {S.half_up('tutorial_complete', 'installs', 2, 100)} AS tutorial_rate,
+       {S.half_up('did_gacha', 'installs', 2, 100)} AS gacha_rate,
+       {S.half_up('did_purchase', 'installs', 2, 100)} AS conversion_rate
+FROM g
+"""

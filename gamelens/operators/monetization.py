@@ -387,3 +387,37 @@ SELECT CAST(t.top_pct AS INTEGER) AS top_pct, CAST((SELECT COUNT(*) FROM sp) AS
                   S.cents('(SELECT SUM(spend) FROM sp)'), 1, 100)} AS share_pct
 FROM tops t
 """
+
+PAYER_SEGMENTS_SQL = f"""
+WITH p AS (SELECT run_id, user_id, COUNT(*) FILTER (WHERE event_name = 'iap_purchase') AS n,
+                  SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS spend
+           FROM game_events GROUP BY 1, 2),
+s AS (SELECT *, CASE WHEN spend <= 0 THEN 'non_payer' WHEN spend < 10 THEN 'minnow' WHEN spend <= 100 THEN 'dolphin'
+                     ELSE 'whale' END AS segment FROM p),
+seg AS (SELECT * FROM (VALUES ('non_payer'), ('minnow'), ('dolphin'), ('whale')) t(segment)),
+agg AS (SELECT segment, COUNT(*) AS players, SUM(spend) AS revenue, SUM(n) AS purchases FROM s GROUP BY 1),
+prod AS (SELECT s.segment, {S.prop('product_id', 'VARCHAR', "''")} AS product_id, SUM({S.PRICE}) AS r
+         FROM game_events g JOIN s USING (run_id, user_id) WHERE g.event_name = 'iap_purchase' GROUP BY 1, 2),
+top AS (SELECT segment, arg_min(product_id, (-r, product_id)) AS top_product FROM prod GROUP BY 1),
+tot AS (SELECT SUM(players) AS ap, SUM(revenue) AS ar FROM agg)
+SELECT seg.segment, CAST(COALESCE(agg.players, 0) AS BIGINT) AS players,
+       {S.half_up('COALESCE(agg.players, 0)', 'tot.ap', 2, 100)} AS player_share_pct,
+       CAST(COALESCE(agg.revenue, 0) AS DECIMAL(18,2)) AS revenue,
+       {S.half_up(S.cents('COALESCE(agg.revenue, 0)'), S.cents('tot.ar'), 2, 100)} AS revenue_share_pct,
+       {S.half_up('COALESCE(agg.purchases, 0)', 'agg.players', 2)} AS purchases_per_player,
+       CASE WHEN seg.segment <> 'non_payer' THEN top.top_product END AS top_product
+FROM seg LEFT JOIN agg USING (segment) LEFT JOIN top USING (segment), tot
+"""
+
+SPEND_TIERS_SQL = f"""
+WITH b AS (SELECT run_id, user_id, event_id, event_timestamp, {S.PRICE} AS price_usd, vip_level AS logged_vip_level
+           FROM game_events WHERE event_name = 'iap_purchase'),
+r AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS purchase_number,
+             CAST(SUM(price_usd) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS running_spend
+      FROM b WINDOW w AS (PARTITION BY run_id, user_id ORDER BY event_timestamp, event_id))
+SELECT run_id, user_id, event_id, event_timestamp, CAST(price_usd AS DECIMAL(18,2)) AS price_usd, purchase_number,
+       running_spend,
+       (SELECT CAST(MAX(vip_level) AS INTEGER) FROM vip_levels v WHERE v.min_spend_usd <= r.running_spend) AS vip_tier,
+       logged_vip_level
+FROM r
+"""

@@ -157,3 +157,36 @@ SELECT run_id, {S.EVENT_DATE} AS event_date, CAST(SUM({S.PRICE}) AS DECIMAL(18,2
        COUNT(DISTINCT user_id) AS payers
 FROM game_events WHERE event_name = 'iap_purchase' GROUP BY 1, 2
 """
+
+RUN_MANIFEST_SQL = f"""
+WITH p AS (SELECT run_id, user_id,
+                  bool_or(event_name = 'session_start' AND {S.FIRST_SESSION}) AS installed,
+                  arg_min({S.SOURCE}, (event_timestamp, event_id))
+                    FILTER (WHERE event_name = 'session_start' AND {S.FIRST_SESSION}) AS source,
+                  SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS spend
+           FROM game_events GROUP BY 1, 2)
+SELECT run_id, 'totals' AS section, 'events' AS item, COUNT(*) AS value FROM game_events GROUP BY 1
+UNION ALL SELECT run_id, 'totals', 'installs', COUNT(*) FILTER (WHERE installed) FROM p GROUP BY 1
+UNION ALL SELECT run_id, 'totals', 'users', COUNT(*) FROM p GROUP BY 1
+UNION ALL SELECT run_id, 'event_name', event_name, COUNT(*) FROM game_events GROUP BY 1, 3
+UNION ALL SELECT run_id, 'install_source', COALESCE(source, ''), COUNT(*) FROM p WHERE installed GROUP BY 1, 3
+UNION ALL SELECT run_id, 'payer_segment',
+       CASE WHEN spend <= 0 THEN 'non_payer' WHEN spend < 10 THEN 'minnow' WHEN spend <= 100 THEN 'dolphin'
+            ELSE 'whale' END, COUNT(*) FROM p WHERE installed GROUP BY 1, 3
+UNION ALL SELECT run_id, 'span', 'first_date', CAST(strftime(MIN({S.EVENT_DATE}), '%Y%m%d') AS BIGINT)
+          FROM game_events GROUP BY 1
+UNION ALL SELECT run_id, 'span', 'last_date', CAST(strftime(MAX({S.EVENT_DATE}), '%Y%m%d') AS BIGINT)
+          FROM game_events GROUP BY 1
+"""
+
+_DIFF_COLUMNS = ("event_name, event_timestamp, user_id, device_id, platform, os_version, app_version, device_model, "
+                 "country, language, player_level, vip_level, total_spent_usd, days_since_install, cohort_date, "
+                 "current_chapter, ab_tests, event_properties")
+
+DIFF_RUNS_SQL = f"""
+SELECT 'a_only' AS side, * FROM (SELECT {_DIFF_COLUMNS} FROM game_events WHERE run_id = 'baseline'
+                                 EXCEPT ALL SELECT {_DIFF_COLUMNS} FROM game_events WHERE run_id = 'whale_boost')
+UNION ALL
+SELECT 'b_only' AS side, * FROM (SELECT {_DIFF_COLUMNS} FROM game_events WHERE run_id = 'whale_boost'
+                                 EXCEPT ALL SELECT {_DIFF_COLUMNS} FROM game_events WHERE run_id = 'baseline')
+"""

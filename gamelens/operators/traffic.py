@@ -220,3 +220,60 @@ SELECT g.source, installs, suspected, {S.half_up('suspected', 'installs', 2, 100
        CAST(suspected * CAST(c.cac_usd AS DECIMAL(18,6)) AS DECIMAL(18,2)) AS wasted_spend
 FROM g LEFT JOIN acquisition_costs c ON g.source = c.install_source
 """
+
+DAILY_TRAFFIC_QUALITY_SQL = f"""
+WITH s AS (SELECT run_id, user_id, {S.EVENT_DATE} AS event_date, {S.SOURCE} AS source, {S.FIRST_SESSION} AS first,
+                  days_since_install AS age FROM game_events WHERE event_name = 'session_start'),
+back AS (SELECT run_id, user_id, MAX(age) >= 1 AS back FROM s GROUP BY 1, 2),
+inst AS (SELECT DISTINCT event_date, source, run_id, user_id FROM s WHERE first),
+d1 AS (SELECT event_date, source, COUNT(*) AS installs, COUNT(*) FILTER (WHERE back) AS d1
+       FROM inst LEFT JOIN back USING (run_id, user_id) GROUP BY 1, 2),
+ret AS (SELECT event_date, source, COUNT(DISTINCT run_id || '|' || user_id) AS r FROM s WHERE age >= 1 GROUP BY 1, 2)
+SELECT d1.event_date, d1.source, installs, {S.half_up('d1', 'installs', 2, 100)} AS d1_retention,
+       {S.half_up('COALESCE(r, 0)', 'installs', 2, 100)} AS returning_per_install_pct
+FROM d1 LEFT JOIN ret USING (event_date, source) WHERE installs > 10
+"""
+
+INSTALL_SPIKES_SQL = f"""
+WITH i AS (SELECT {S.COHORT} AS cohort_date, {S.SOURCE} AS source, COUNT(DISTINCT {S.PLAYER_KEY}) AS installs
+           FROM game_events WHERE event_name = 'session_start' AND {S.FIRST_SESSION} AND {S.COHORT} IS NOT NULL
+           GROUP BY 1, 2),
+days AS (SELECT CAST(unnest(generate_series(MIN(cohort_date), MAX(cohort_date), INTERVAL 1 DAY)) AS DATE) AS cohort_date
+         FROM i),
+grid AS (SELECT d.cohort_date, s.source FROM days d, (SELECT DISTINCT source FROM i) s),
+g AS (SELECT grid.cohort_date, grid.source, CAST(COALESCE(i.installs, 0) AS BIGINT) AS installs
+      FROM grid LEFT JOIN i USING (cohort_date, source)),
+w AS (SELECT *, AVG(installs) OVER (PARTITION BY source ORDER BY cohort_date
+                                    ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS trailing_mean FROM g)
+SELECT cohort_date, source, installs, trailing_mean, COALESCE(installs > 2 * trailing_mean, false) AS spike FROM w
+"""
+
+CLEAN_METRICS_SQL = f"""
+WITH p AS (SELECT run_id, user_id,
+                  bool_or(event_name = 'session_start' AND {S.FIRST_SESSION}) AS installed,
+                  COUNT(*) FILTER (WHERE event_name = 'session_start') AS starts,
+                  COALESCE(SUM({S.prop('session_duration_sec', 'BIGINT', '0')}) FILTER (WHERE event_name = 'session_end'), 0)
+                    AS secs,
+                  COUNT(*) FILTER (WHERE event_name IN ('tutorial_complete', 'stage_complete')) AS progress,
+                  COUNT(*) FILTER (WHERE event_name = 'iap_purchase') AS n,
+                  SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS rev
+           FROM game_events GROUP BY 1, 2),
+f AS (SELECT *, installed AND starts <= 2 AND secs <= 300 AND progress = 0 AND n = 0 AS flagged FROM p),
+sc AS (SELECT run_id, 'all' AS scope, * EXCLUDE (run_id) FROM f
+       UNION ALL SELECT run_id, 'clean', * EXCLUDE (run_id) FROM f WHERE NOT flagged)
+SELECT run_id, scope, COUNT(*) AS users, CAST(SUM(n) AS BIGINT) AS purchases, COUNT(*) FILTER (WHERE n > 0) AS payers,
+       {S.half_up('COUNT(*) FILTER (WHERE n > 0)', 'COUNT(*)', 2, 100)} AS conversion_pct,
+       CAST(SUM(rev) AS DECIMAL(18,2)) AS revenue, {S.half_up(S.cents('SUM(rev)'), 'COUNT(*) * 100', 2)} AS arpu
+FROM sc GROUP BY 1, 2
+"""
+
+CHANNEL_ROI_SQL = f"""
+WITH g AS (SELECT source, COUNT(*) AS installs, CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue
+           FROM ({_PROFILE_SQL}) WHERE installed GROUP BY 1),
+j AS (SELECT g.*, {S.half_up(S.cents('revenue'), 'installs * 100', 4)} AS ltv, c.cac_usd
+      FROM g LEFT JOIN acquisition_costs c ON g.source = c.install_source)
+SELECT source, installs, revenue, ltv, cac_usd, installs * cac_usd AS spend,
+       CASE WHEN cac_usd <> 0 THEN CAST(round(CAST(ltv AS DECIMAL(20,4)) / CAST(cac_usd AS DECIMAL(20,4)), 4) AS DOUBLE)
+       END AS roi
+FROM j
+"""

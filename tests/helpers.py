@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import math
 import os
@@ -16,8 +17,12 @@ def norm(v):
         return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.strftime("%Y-%m-%dT%H:%M:%S.%f")
     if hasattr(v, "isoformat"):
-        return v.isoformat()[:26]
+        return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gamelens.operators import (audits, engagement, experiments, funnels, monetization, retention, rollups, runs,
+from gamelens.operators import (audits, base, engagement, experiments, funnels, monetization, retention, rollups, runs,
                                 traffic)
 from gamelens.plans import jobs
 from tests.helpers import assert_same, duck_rows, rows_of
@@ -56,6 +56,34 @@ CASES = [
     (jobs.suspected_bots, traffic.SUSPECTED_BOTS_SQL),
     (jobs.daily_rollup, rollups.DAILY_ROLLUP_SQL),
     (jobs.iap_rollup, rollups.IAP_ROLLUP_SQL),
+    (jobs.active_users, engagement.ACTIVE_USERS_SQL),
+    (jobs.session_summary, engagement.SESSION_SUMMARY_SQL),
+    (jobs.login_streaks, engagement.LOGIN_STREAKS_SQL),
+    (jobs.dataset_overview, base.DATASET_OVERVIEW_SQL),
+    (jobs.extract_properties, base.EXTRACT_PROPERTIES_SQL),
+    (jobs.explode_property, base.EXPLODE_PROPERTY_SQL),
+    (jobs.filter_events, base.FILTER_EVENTS_SQL),
+    (jobs.user_dimension, base.USER_DIMENSION_SQL),
+    (jobs.payer_segments, monetization.PAYER_SEGMENTS_SQL),
+    (jobs.spend_tiers, monetization.SPEND_TIERS_SQL),
+    (jobs.funnel_rates, funnels.FUNNEL_RATES_SQL),
+    (jobs.gacha_pity_audit, audits.GACHA_PITY_AUDIT_SQL),
+    (jobs.stage_difficulty, audits.STAGE_DIFFICULTY_SQL),
+    (jobs.ab_total_revenue, experiments.AB_TOTAL_REVENUE_SQL),
+    (jobs.ab_late_conversion, experiments.AB_LATE_CONVERSION_SQL),
+    (jobs.ab_onboarding, experiments.AB_ONBOARDING_SQL),
+    (jobs.ab_power, experiments.AB_POWER_SQL),
+    (jobs.ab_segment_effects, experiments.AB_SEGMENT_EFFECTS_SQL),
+    (jobs.ab_interaction, experiments.AB_INTERACTION_SQL),
+    (jobs.daily_traffic_quality, traffic.DAILY_TRAFFIC_QUALITY_SQL),
+    (jobs.install_spikes, traffic.INSTALL_SPIKES_SQL),
+    (jobs.clean_metrics, traffic.CLEAN_METRICS_SQL),
+    (jobs.channel_roi, traffic.CHANNEL_ROI_SQL),
+    (jobs.share_drift, audits.SHARE_DRIFT_SQL),
+    (jobs.validate_events, audits.VALIDATE_EVENTS_SQL),
+    (jobs.assign_variants, experiments.ASSIGN_VARIANTS_SQL),
+    (jobs.run_manifest, runs.RUN_MANIFEST_SQL),
+    (jobs.diff_runs, runs.DIFF_RUNS_SQL),
 ]
 
 
