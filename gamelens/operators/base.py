@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,10 +59,36 @@ def test_units(ev: DataFrame, test: str, extra: dict | None = None) -> DataFrame
     return starts.groupBy(*PLAYER).agg(*aggs)
 
 
+_MERGE = {"sum": F.sum, "max": F.max, "min": F.min, "bool_or": F.bool_or}
+
+
+def by_variant_player(ev: DataFrame, test: str, aggs: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
+    """Per (variant, player) aggregates over the rows carrying a variant of ``test``.
+
+    ``aggs`` maps name -> (aggregate over rows, how partial results merge:
+    sum, max, min or bool_or).  With the experiment map stored as JSON text,
+    rows are first reduced to one row per (player, map text) -- a player's map
+    changes rarely -- so the JSON is parsed once per distinct text instead of
+    once per event.
+    """
+    aggs = aggs or {}
+    if isinstance(ev.schema["ab_tests"].dataType, T.MapType):
+        v = variant(ev, test)
+        rows = ev.select("*", v.alias("variant")).filter(F.col("variant").isNotNull())
+        return rows.groupBy("variant", *PLAYER).agg(*[c.alias(k) for k, (c, _) in aggs.items()]) \
+            if aggs else rows.select("variant", *PLAYER).distinct()
+    pre = ev.groupBy(*PLAYER, "ab_tests").agg(*[c.alias(k) for k, (c, _) in aggs.items()]) \
+        if aggs else ev.select(*PLAYER, "ab_tests").distinct()
+    tagged = pre.select(variant(pre, test).alias("variant"), *PLAYER, *aggs.keys()).filter(
+        F.col("variant").isNotNull())
+    if not aggs:
+        return tagged.distinct()
+    return tagged.groupBy("variant", *PLAYER).agg(*[_MERGE[m](k).alias(k) for k, (_, m) in aggs.items()])
+
+
 def test_members(ev: DataFrame, test: str) -> DataFrame:
     """Distinct (run_id, user_id, variant) over rows carrying a variant of ``test``."""
-    v = variant(ev, test)
-    return ev.select(*PLAYER, v.alias("variant")).filter(F.col("variant").isNotNull()).distinct()
+    return by_variant_player(ev, test).select(*PLAYER, "variant")
 
 
 def day7_return(ev: DataFrame, units: DataFrame, day: int = 7) -> DataFrame:

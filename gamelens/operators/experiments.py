@@ -23,7 +23,8 @@ from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (MONEY, PLAYER, ab_map, event_order, named, norm_platform, pct,
                                      price, props, ratio, variant)
 from gamelens.functions.stats import chi2_sf, t_two_sided_p
-from gamelens.operators.base import day7_return, first_session_starts, test_members, test_units
+from gamelens.operators.base import (by_variant_player, day7_return, first_session_starts, test_members,
+                                     test_units)
 
 AGE = "days_since_install"
 
@@ -105,12 +106,9 @@ def ab_retention(ev: DataFrame, test: str, days=(1, 7)) -> DataFrame:
 
 def ab_conversion(ev: DataFrame, test: str) -> DataFrame:
     """Players, payers, purchases, revenue, conversion and ARPU over rows of each variant."""
-    v = variant(ev, test)
     buy = named("iap_purchase")
-    per = (ev.select(*PLAYER, v.alias("variant"), buy.alias("buy"),
-                     F.when(buy, price()).alias("rev"))
-             .filter(F.col("variant").isNotNull())
-             .groupBy("variant", *PLAYER).agg(F.count_if("buy").alias("n"), _money_sum("rev").alias("rev")))
+    per = by_variant_player(ev, test, {"n": (F.count_if(buy), "sum"),
+                                       "rev": (_money_sum(F.when(buy, price())), "sum")})
     g = per.groupBy("variant").agg(F.count("*").alias("total_users"),
                                    F.count_if(F.col("n") > 0).alias("paying_users"),
                                    F.sum("n").cast("bigint").alias("purchases"),
@@ -143,13 +141,10 @@ def ab_monetization(ev: DataFrame, test: str, product: str | None = None) -> Dat
 
 def ab_activity(ev: DataFrame, test: str, event: str = "gacha_summon") -> DataFrame:
     """Players, ``event`` rows per player, sessions per player and revenue per variant."""
-    v = variant(ev, test)
     buy = named("iap_purchase")
-    per = (ev.select(*PLAYER, v.alias("variant"), named(event).alias("e"),
-                     named("session_start").alias("s"), F.when(buy, price()).alias("rev"))
-             .filter(F.col("variant").isNotNull())
-             .groupBy("variant", *PLAYER).agg(F.count_if("e").alias("e"), F.count_if("s").alias("s"),
-                                               _money_sum("rev").alias("rev")))
+    per = by_variant_player(ev, test, {"e": (F.count_if(named(event)), "sum"),
+                                       "s": (F.count_if(named("session_start")), "sum"),
+                                       "rev": (_money_sum(F.when(buy, price())), "sum")})
     g = per.groupBy("variant").agg(F.count("*").alias("users"), F.sum("e").cast("bigint").alias("total_events"),
                                    F.sum("s").cast("bigint").alias("_s"), _money_sum("rev").alias("revenue"))
     return g.select("variant", "users", "total_events",
@@ -197,9 +192,7 @@ def ab_total_revenue(ev: DataFrame, test: str, usd_per_ad: float = 0.02) -> Data
 
 def ab_late_conversion(ev: DataFrame, test: str = "late_game_offer", min_age: int = 30) -> DataFrame:
     """Among players seen at age >= ``min_age``, late purchase conversion per variant."""
-    v = variant(ev, test)
-    members = (ev.filter(F.col(AGE) >= min_age).select(*PLAYER, v.alias("variant"))
-                 .filter(F.col("variant").isNotNull()).distinct())
+    members = test_members(ev.filter(F.col(AGE) >= min_age), test)
     buy = named("iap_purchase") & (F.col(AGE) >= min_age)
     back = named("session_start") & F.col(AGE).between(min_age + 1, 2 * min_age)
     per_player = (ev.filter(buy | back).groupBy(*PLAYER).agg(

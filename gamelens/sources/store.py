@@ -25,6 +25,7 @@ import tempfile
 import uuid
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,12 +115,28 @@ def _clustered(ev: DataFrame, cols: list[str]) -> DataFrame:
     return ev.repartitionByRange(*order).sortWithinPartitions(*order).select(*cols)
 
 
+@contextlib.contextmanager
+def materialized(df: DataFrame):
+    """Keep ``df`` cached while it is written.
+
+    Range partitioning samples its input before the shuffle; caching the rows
+    keeps expensive upstream work (JSON parsing) from running twice.  The
+    cache is only a shortcut: lost blocks are recomputed from the plan.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def load_run(ev: DataFrame, table: str, run_id: str | None = None) -> None:
     """Append canonical rows to the events table (optionally relabelled)."""
     spark = ev.sparkSession
     if run_id is not None:
         ev = ev.withColumn("run_id", F.lit(run_id))
-    _clustered(ev, _columns(spark, table)).write.insertInto(table)
+    with materialized(ev) as rows:
+        _clustered(rows, _columns(spark, table)).write.insertInto(table)
 
 
 def overwrite_run(df: DataFrame, table: str, run_id: str, cluster: bool = False) -> None:
@@ -132,17 +149,17 @@ def overwrite_run(df: DataFrame, table: str, run_id: str, cluster: bool = False)
     spark = df.sparkSession
     cols = [c for c in _columns(spark, table) if c != "run_id"]
     rest = [p for p in partition_columns(spark, table) if p != "run_id"]
-    staged = df.withColumn("run_id", F.lit(run_id))
-    staged = _clustered(staged, cols + ["run_id"]) if cluster else staged.select(*cols, "run_id")
-    view = f"gamelens_replace_{uuid.uuid4().hex[:12]}"
-    staged.drop("run_id").createOrReplaceTempView(view)
     spec = ", ".join([f"run_id = {sql_text(run_id)}", *rest])
-    try:
-        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
-                      f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    view = f"gamelens_replace_{uuid.uuid4().hex[:12]}"
+    with materialized(df.withColumn("run_id", F.lit(run_id))) as staged:
+        staged = _clustered(staged, cols + ["run_id"]) if cluster else staged.select(*cols, "run_id")
+        staged.drop("run_id").createOrReplaceTempView(view)
+        try:
+            with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
+                          f"SELECT {', '.join('`' + c + '`' for c in cols)} FROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
 
 
 def replace_run(ev: DataFrame, table: str, run_id: str) -> None:

@@ -37,6 +37,20 @@ def small(df: DataFrame, max_rows: int = PARAM_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread ``df`` over the cores when it has fewer partitions than cores.
+
+    A small file with a single row group is scanned by one task; rows that
+    need heavy per-row work (JSON parsing) are spread by ``keys`` first (a
+    hash exchange, deterministic on retry).  Large inputs already have enough
+    partitions and are returned unchanged.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism, *keys)
+    return df
+
+
 def read_param(spark: SparkSession, folder: str, name: str,
                max_rows: int = PARAM_MAX_ROWS) -> DataFrame:
     """A parameter table, marked for broadcast after its size is checked."""
