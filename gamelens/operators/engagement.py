@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.functions import sqltext as S
+from gamelens.operators.sequences import ordered_scan
 from gamelens.functions.expr import (PLAYER, install_source, is_first_session, named, norm_country,
                                      norm_platform, pct, price, props, ratio, utc_date)
 
@@ -128,8 +129,8 @@ def country_breakdown(ev: DataFrame, top: int = 20) -> DataFrame:
 def session_summary(ev: DataFrame) -> DataFrame:
     """One row per session (run_id, user_id, session_id) with bounds and contents.
 
-    Sessions are aggregated first (map-side), and only the per-session rows
-    are windowed per player for the ordinal and the gap to the previous one.
+    Sessions are aggregated first (map-side); the ordinal and the gap to the
+    previous session then come from an ordered scan over the session rows.
     """
     p = props({"session_duration_sec": "bigint", "currency": "string", "amount": "bigint"}, default=False)
     sink = named("economy_sink")
@@ -145,18 +146,20 @@ def session_summary(ev: DataFrame) -> DataFrame:
         F.sum(F.when(sink & (p["currency"] == "gold"), F.coalesce(p["amount"], F.lit(0))).otherwise(0))
          .alias("gold_spent"),
         F.bool_or(named("session_end")).alias("has_end"))
-    w = Window.partitionBy(*PLAYER).orderBy("start_ts", "session_id")
+    # Ordinal and gap per player come from a range-partitioned ordered scan over
+    # the session rows, so an account with very many sessions spans several tasks.
     micros = 1_000_000
-    return s.select(
+    s = s.withColumn("_end_us", F.unix_micros("end_ts"))
+    scanned = ordered_scan(s, PLAYER, ["start_ts", "session_id"], prev_col="_end_us")
+    return scanned.select(
         *PLAYER, "session_id", "start_ts", "end_ts",
         F.floor((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / micros).cast("bigint").alias("duration_sec"),
         F.col("logged_duration_sec").cast("bigint"),
         F.col("events").cast("bigint"), F.col("stages").cast("bigint"),
         F.col("gems_spent").cast("bigint"), F.col("gold_spent").cast("bigint"),
         "has_end",
-        F.row_number().over(w).cast("int").alias("ordinal"),
-        F.floor((F.unix_micros("start_ts") - F.lag(F.unix_micros("end_ts")).over(w)) / micros)
-         .cast("bigint").alias("gap_sec"))
+        F.col("seq_n").cast("int").alias("ordinal"),
+        F.floor((F.unix_micros("start_ts") - F.col("seq_prev")) / micros).cast("bigint").alias("gap_sec"))
 
 
 def login_streaks(ev: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.functions import sqltext as S
+from gamelens.operators.sequences import ordered_scan
 from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, is_first_session,
                                      named, named_in, pct, price, props, ratio, utc_date)
 
@@ -246,16 +247,18 @@ def repeat_purchase(ev: DataFrame) -> DataFrame:
 def spend_tiers(ev: DataFrame, vip_levels: DataFrame) -> DataFrame:
     """Running spend, purchase number and earned VIP level for every purchase.
 
+    Purchases are numbered and summed per player with a range-partitioned
+    ordered scan, so one heavy spender does not become one task.
     ``vip_levels`` (vip_level, min_spend_usd) is a small parameter table; the
     tier is found with a range join on [min_spend, next min_spend), which
     matches exactly one level per purchase.
     """
     buys = _purchases(ev).select(*PLAYER, "event_id", "event_timestamp", price().alias("price_usd"),
-                                 F.col("vip_level").alias("logged_vip_level"))
-    w = Window.partitionBy(*PLAYER).orderBy("event_timestamp", "event_id")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    tiers = buys.select("*", F.row_number().over(w).cast("int").alias("purchase_number"),
-                        F.sum("price_usd").over(run).cast(MONEY).alias("running_spend"))
+                                 F.col("vip_level").alias("logged_vip_level"),
+                                 (price() * 100).cast("bigint").alias("_cents"))
+    scanned = ordered_scan(buys, PLAYER, ["event_timestamp", "event_id"], sum_col="_cents")
+    tiers = scanned.select("*", F.col("seq_n").cast("int").alias("purchase_number"),
+                           (F.col("seq_sum").cast("decimal(20,0)") / 100).cast(MONEY).alias("running_spend"))
     nxt = Window.orderBy("min_spend_usd")
     levels = vip_levels.select(F.col("vip_level").cast("int").alias("vip_tier"),
                                F.col("min_spend_usd").cast("decimal(20,2)").alias("lo"),
