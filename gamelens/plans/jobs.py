@@ -402,6 +402,24 @@ def validate_events(spark: SparkSession, folder: str) -> DataFrame:
                                   span_start=SPAN_START, span_end=SPAN_END_EXCLUSIVE)
 
 
+def share_drift_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed platform shares of installed players per run against the designed shares."""
+    return audits.share_drift(_ev(spark, folder), read_param(spark, folder, "expected_shares"),
+                              dimension="platform", tol=0.01)
+
+
+def share_drift_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed country shares (small countries as 'other') per run against the designed shares."""
+    return audits.share_drift(_ev(spark, folder), read_param(spark, folder, "expected_shares"),
+                              dimension="country", tol=0.01)
+
+
+def share_drift_rarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed hero rarity shares of gacha pulls per run against the designed drop rates."""
+    return audits.share_drift(_ev(spark, folder), read_param(spark, folder, "expected_shares"),
+                              dimension="hero_rarity", tol=0.01)
+
+
 def share_drift(spark: SparkSession, folder: str) -> DataFrame:
     return audits.share_drift(_ev(spark, folder), read_param(spark, folder, "expected_shares"),
                               dimension="install_source", tol=0.01)

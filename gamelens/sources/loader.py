@@ -55,3 +55,20 @@ def load_file(wh: Warehouse, path: str, run_id: str, truncate: bool = False) ->
     else:
         store.load_run(events, wh.events)
     return store.run_stats(wh.stored_events())
+
+
+def read_events_jsonl(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """Canonical rows from nested JSON Lines files (plain or gzip); bad lines are dropped.
+
+    Use :func:`read_delivery` or :func:`gamelens.sources.canonical.parse_wire_lines`
+    to keep the quarantined lines as well.
+    """
+    return parse_wire_lines(read_lines(spark, path), run_id).events
+
+
+def read_events_parquet(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
+    """Canonical rows from flat Parquet logs; without ``run_id`` the files must carry one."""
+    if run_id is None:
+        return canonical_from_flat(spark.read.schema(FLAT_SCHEMA).parquet(path))
+    return canonical_from_flat(spark.read.schema(FLAT_FILE_SCHEMA).parquet(path).withColumn("run_id", F.lit(run_id)),
+                               run_id)
