@@ -25,6 +25,7 @@ from gamelens.functions.expr import (MONEY, PLAYER, ab_map, event_order, named,
 from gamelens.functions.stats import chi2_sf, t_two_sided_p
 from gamelens.operators.base import (by_variant_player, day7_return, first_session_starts, test_members,
                                      test_units)
+from gamelens.sources.tables import small
 
 AGE = "days_since_install"
 
@@ -74,7 +75,7 @@ def assign_variants(players: DataFrame, tests: DataFrame, seed: int = 42) -> Dat
         F.min("min_days_since_install").alias("min_age"),
         F.array_sort(F.collect_list(F.struct("variant_order", "variant", "_cum"))).alias("arms"))
     applies = F.col("min_age").isNull() | (F.col("max_age") >= F.col("min_age"))
-    pairs = players.join(F.broadcast(per_test), applies, "inner")
+    pairs = players.join(small(per_test), applies, "inner")
     bucket = hash_bucket(seed, "test_name", "user_id")
     pairs = pairs.withColumn("bucket", bucket)
     hit = F.filter("arms", lambda a: a["_cum"] > F.col("bucket") / 10000.0)
@@ -234,7 +235,7 @@ def srm_check(ev: DataFrame, tests: DataFrame, test: str) -> DataFrame:
     """Chi-square goodness of fit of installed group sizes against configured weights."""
     observed = ab_group_sizes(ev, test)
     arms = tests.filter(F.col("test_name") == test).select("variant", "weight")
-    m = F.broadcast(arms).join(observed, "variant", "left").withColumn("users", F.coalesce("users", F.lit(0)))
+    m = small(arms).join(observed, "variant", "left").withColumn("users", F.coalesce("users", F.lit(0)))
     whole = Window.partitionBy(F.lit(1))
     m = m.withColumn("_total", F.sum("users").over(whole)).withColumn("_w", F.sum("weight").over(whole))
     m = m.withColumn("_exp", F.col("_total") * F.col("weight") / F.col("_w"))

@@ -150,6 +150,7 @@ def ltv_forecast(ev: DataFrame, horizons=(30, 60), max_day: int = 30,
     end_d = _as_date(end)
     cohorts = _cohorts(ev, end_d).join(_observed_revenue(ev, horizons), "cohort_date", "left")
     model = _fit_all(ev, max_day, end_d)
+    # The model is one row (the 'all' segment fit), broadcast by construction.
     out = cohorts.withColumn("segment", F.lit("all")).join(F.broadcast(model), "segment", "inner")
     cols = []
     for h in horizons:

@@ -15,6 +15,7 @@ from gamelens.functions import sqltext as S
 from gamelens.operators.sequences import ordered_scan
 from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, is_first_session,
                                      named, named_in, pct, price, props, ratio, utc_date)
+from gamelens.sources.tables import small
 
 
 
@@ -264,7 +265,7 @@ def spend_tiers(ev: DataFrame, vip_levels: DataFrame) -> DataFrame:
                                F.col("min_spend_usd").cast("decimal(20,2)").alias("lo"),
                                F.lead(F.col("min_spend_usd").cast("decimal(20,2)")).over(nxt).alias("hi"))
     cond = (F.col("running_spend") >= F.col("lo")) & (F.col("hi").isNull() | (F.col("running_spend") < F.col("hi")))
-    out = tiers.join(F.broadcast(levels), cond, "left")
+    out = tiers.join(small(levels), cond, "left")
     return out.select(*PLAYER, "event_id", "event_timestamp", "price_usd", "purchase_number",
                       "running_spend", "vip_tier", "logged_vip_level")
 

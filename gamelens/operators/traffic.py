@@ -16,6 +16,7 @@ from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, install_source,
                                      is_first_session, named, named_in, pct, price, props, ratio,
                                      utc_date)
+from gamelens.sources.tables import small
 
 AGE = "days_since_install"
 
@@ -136,7 +137,7 @@ def suspected_bots(ev: DataFrame, cac: DataFrame, max_sessions: int = 2, max_sec
     p = installs(player_profile(ev)).withColumn("suspect", suspected_flag(max_sessions, max_seconds))
     g = p.groupBy("source").agg(F.count("*").alias("installs"), F.count_if("suspect").alias("suspected"))
     costs = cac.select(F.col("install_source").alias("source"), F.col("cac_usd").cast("double"))
-    out = g.join(F.broadcast(costs), "source", "left")
+    out = g.join(small(costs), "source", "left")
     wasted = (F.col("suspected").cast("decimal(20,0)") * F.col("cac_usd").cast("decimal(20,6)")).cast(MONEY)
     return out.select("source", "installs", "suspected", pct("suspected", "installs").alias("suspected_pct"),
                       "cac_usd", wasted.alias("wasted_spend"))
@@ -167,7 +168,7 @@ def channel_roi(ev: DataFrame, cac: DataFrame) -> DataFrame:
     p = installs(player_profile(ev))
     g = p.groupBy("source").agg(F.count("*").alias("installs"), _money_sum("revenue").alias("revenue"))
     costs = cac.select(F.col("install_source").alias("source"), F.col("cac_usd").cast("double"))
-    out = g.join(F.broadcast(costs), "source", "left").withColumn("ltv", ratio("revenue", "installs", 4))
+    out = g.join(small(costs), "source", "left").withColumn("ltv", ratio("revenue", "installs", 4))
     return out.select("source", "installs", "revenue", "ltv", "cac_usd",
                       (F.col("installs") * F.col("cac_usd")).alias("spend"),
                       F.when(F.col("cac_usd") != 0, ratio("ltv", "cac_usd", 4)).alias("roi"))
