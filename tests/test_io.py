@@ -102,3 +102,35 @@ def test_load_file_rejects_unknown_suffix(spark):
     with pytest.raises(ValueError):
         load_file(wh, "/nowhere/events.csv", "r")
     assert wh.stored_events().count() == 0
+
+
+def test_line_numbers_across_file_splits(spark):
+    import gzip
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    with open(os.path.join(folder, "a.jsonl"), "w") as f:
+        for i in range(2000):
+            f.write(json.dumps({"i": i, "pad": "x" * 20}) + "\n")
+    with gzip.open(os.path.join(folder, "b.jsonl.gz"), "wt") as f:
+        for i in range(300):
+            f.write(json.dumps({"i": i}) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 2300
+    assert all(json.loads(r.line)["i"] + 1 == r.line_number for r in rows)
+
+
+def test_every_event_type_has_a_typed_view(spark, odd):
+    from gamelens.operators.base import typed_events
+    from gamelens.sources.schema import EVENT_NAMES, PAYLOADS, payload_schema
+    ev = read_game_events(spark, odd)
+    assert len(EVENT_NAMES) == 36 and set(PAYLOADS) == set(EVENT_NAMES)
+    for name in EVENT_NAMES:
+        df = typed_events(ev, name)
+        df.collect()
+        assert len(df.columns) == len(ev.columns) + len(payload_schema(name).fields)
