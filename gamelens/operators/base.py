@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (PLAYER, ab_map, cohort_date, event_order, install_source,
-                                     is_first_session, month_key, named, norm_country,
+                                     is_first_session, named, norm_country,
                                      norm_platform, price, props, utc_date, variant)
 from gamelens.sources.schema import payload_schema
 
@@ -281,11 +281,6 @@ def with_event_date(ev: DataFrame) -> DataFrame:
     return ev.withColumn("event_date", utc_date())
 
 
-__all__ = [
-    "filter_events", "extract_properties", "typed_events", "explode_property", "user_dimension",
-    "player_variants", "dataset_overview", "installed_players", "test_units", "test_members",
-    "first_session_starts", "day7_return", "with_event_date", "month_key", "price",
-]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamelens.functions import sqltext as S
 from gamelens.operators.sequences import ordered_scan
 from gamelens.functions.expr import (PLAYER, install_source, is_first_session, named, norm_country,
-                                     norm_platform, pct, price, props, ratio, utc_date)
+                                     norm_platform, price, props, ratio, utc_date)
 
 
 def _starts(ev: DataFrame) -> DataFrame:
@@ -178,9 +178,6 @@ def login_streaks(ev: DataFrame) -> DataFrame:
                          F.max("streak").over(best).cast("int").alias("best_streak"))
 
 
-__all__ = ["dau", "active_users", "installs_by_source", "sessions_per_user", "avg_session_duration",
-           "event_counts", "chapter_progress", "platform_breakdown", "country_breakdown",
-           "session_summary", "login_streaks", "pct"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

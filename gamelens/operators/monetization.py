@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gamelens.functions import sqltext as S
 from gamelens.operators.sequences import ordered_scan
-from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, is_first_session,
+from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, is_first_session,
                                      named, named_in, pct, price, props, ratio, utc_date)
 from gamelens.sources.tables import small
 
@@ -270,10 +270,6 @@ def spend_tiers(ev: DataFrame, vip_levels: DataFrame) -> DataFrame:
                       "running_spend", "vip_tier", "logged_vip_level")
 
 
-__all__ = ["daily_revenue", "arpdau", "daily_arpu_arppu", "cohort_conversion", "product_revenue",
-           "vip_distribution", "vip_distribution_latest", "cohort_ltv", "whale_concentration",
-           "payer_segments", "revenue_mix", "time_to_first_purchase", "repeat_purchase", "spend_tiers",
-           "player_spend", "segment_of", "event_order"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -99,7 +99,9 @@ def create_events_table(spark: SparkSession, table: str, batch_partition: bool =
     if batch_partition:
         fields.append("`batch_id` bigint")
         parts.append("batch_id")
+    # A Parquet bloom filter on user_id lets single-player lookups skip row groups.
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(fields)}) USING parquet "
+              f"OPTIONS ('parquet.bloom.filter.enabled#user_id' = 'true') "
               f"PARTITIONED BY ({', '.join(parts)})")
     return table
 
