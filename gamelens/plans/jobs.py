@@ -129,6 +129,23 @@ def cohort_retention_all(spark: SparkSession, folder: str) -> DataFrame:
     return retention.cohort_retention(_ev(spark, folder), days=(1, 7, 14, 30), min_size=0)
 
 
+def cohort_retention_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact-day D1/D7/D14/D30 (a start at exactly that age) for every cohort."""
+    return retention.cohort_retention(_ev(spark, folder), days=(1, 7, 14, 30), min_size=0, mode="exact")
+
+
+def retention_curve_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention curves (percent, ages 1-30) for all players and per install source."""
+    return forecast.segment_curves(_ev(spark, folder), max_day=30, end=OBSERVATION_END)
+
+
+def retention_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Retained-player estimates per run and cohort month, merged from the per-day, per-platform sketches."""
+    state = rollups.retention_sketch_state(_ev(spark, folder))
+    monthly = rollups.with_month(state, "cohort_date", "cohort_month")
+    return rollups.sketch_estimates(monthly, by=("run_id", "cohort_month"))
+
+
 def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return retention.retention_matrix(_ev(spark, folder), max_day=30)
 
