@@ -2,13 +2,12 @@
 
 Exact distinct counts cannot be maintained incrementally by a streaming
 aggregate, so each micro-batch (1) writes its canonical rows into the events
-table under its own ``batch_id`` partition and (2) recomputes, from the
-stored rows, only the rollup partitions the batch touched: the (run, month)
-partitions of the daily and purchase rollups and the (run, cohort month)
-partitions of the retention sketches.  Late rows therefore land on their
-own dates, a replayed batch overwrites its own rows, and a restart resumes
-from the checkpoint.  The partition keys touched by a batch (runs x months)
-are the only thing collected.
+table under its own ``batch_id`` partition, (2) recomputes from the stored
+rows only the (run, month) partitions of the daily and purchase rollups the
+batch touched, and (3) unions the batch's HLL sketches into the touched
+(run, cohort month) partitions of the retention sketches.  Late rows land on
+their own dates, a replayed batch overwrites its own rows (and adds nothing
+to a sketch union), and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -49,7 +48,7 @@ def start_rollup_stream(spark: SparkSession, source_dir: str, wh: Warehouse, che
             touched = events.select(
                 "run_id", "event_month",
                 (F.year("cohort_date") * 100 + F.month("cohort_date")).alias("cohort_month")).distinct()
-            refresh_touched_rollups(wh, touched)
+            refresh_touched_rollups(wh, touched, batch=events)
         finally:
             events.unpersist()
 
