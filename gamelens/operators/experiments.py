@@ -262,16 +262,20 @@ def _with_control(stats: DataFrame, part: list[str], key: str, control: str) ->
     return out.filter(~is_c)
 
 
-def ab_ttest(ev: DataFrame, test: str = "onboarding_length", control: str = "control", day: int = 7) -> DataFrame:
-    """Day-N return of each treatment against control: difference, 95% interval, t and p.
+def compare_means(units: DataFrame, control: str = "control", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Each treatment against control on ``metric``, within each ``keys`` group.
 
-    The interval uses unpooled population variances and 1.96; t is the
-    pooled equal-variance two-sample statistic with n_c + n_t - 2 degrees of
-    freedom; p is two-sided.
+    ``units`` has ``variant`` and ``metric`` (plus ``keys``).  Difference of
+    means, 95% interval from unpooled population variances, pooled
+    equal-variance t with n_c + n_t - 2 degrees of freedom and its two-sided p.
     """
-    units = day7_return(ev, test_units(ev, test), day)
-    s = _with_control(_group_stats(units, ["variant"]), [], "variant", control)
-    return _ttest_columns(s, ["variant"])
+    s = _with_control(_group_stats(units, [*keys, "variant"]), list(keys), "variant", control)
+    return _ttest_columns(s, [*keys, "variant"])
+
+
+def ab_ttest(ev: DataFrame, test: str = "onboarding_length", control: str = "control", day: int = 7) -> DataFrame:
+    """Day-N return of each treatment against control: difference, 95% interval, t and p."""
+    return compare_means(day7_return(ev, test_units(ev, test), day), control)
 
 
 def _ttest_columns(s: DataFrame, keys: list[str]) -> DataFrame:
@@ -289,25 +293,37 @@ def _ttest_columns(s: DataFrame, keys: list[str]) -> DataFrame:
         t_two_sided_p(t, F.when(dof > 0, dof)).alias("p_value"))
 
 
+def chi_square_independence(units: DataFrame, outcome: str) -> DataFrame:
+    """Chi-square test of independence of ``variant`` and an ``outcome`` column.
+
+    Counts are zero-filled over every variant and outcome found.  Cells never
+    observed contribute their expected count, so the sum over observed cells
+    plus (n - their expected total) is the full statistic without building
+    the empty cells.
+    """
+    cells = units.groupBy("variant", F.col(outcome).alias("_o")).agg(F.count("*").alias("obs"))
+    whole = Window.partitionBy(F.lit(1))
+    cells = (cells.withColumn("_row", F.sum("obs").over(Window.partitionBy("variant")))
+                  .withColumn("_col", F.sum("obs").over(Window.partitionBy("_o")))
+                  .withColumn("_n", F.sum("obs").over(whole)))
+    exp = F.col("_row") * F.col("_col") / F.col("_n")
+    g = cells.agg(F.max("_n").cast("bigint").alias("n"),
+                  F.countDistinct("variant").cast("int").alias("variants"),
+                  F.countDistinct("_o").cast("int").alias("_outcomes"),
+                  F.sum((F.col("obs") - exp) ** 2 / exp).alias("_observed_part"),
+                  F.sum(exp).alias("_observed_expected"))
+    g = g.withColumn("chi_square", F.col("_observed_part") + (F.col("n") - F.col("_observed_expected")))
+    g = g.withColumn("df", ((F.col("variants") - 1) * (F.col("_outcomes") - 1)).cast("int"))
+    g = g.withColumn("p_value", F.when(F.col("df") > 0, chi2_sf(F.col("chi_square"), F.col("df"))))
+    return g.select("n", "variants", "chi_square", "df", "p_value", (F.col("p_value") > 0.05).alias("independent"))
+
+
 def ab_chi_square(ev: DataFrame, test: str = "starter_pack_price") -> DataFrame:
     """Chi-square test of independence between variant and having paid."""
     units = test_units(ev, test)
     paid = ev.filter(named("iap_purchase")).select(*PLAYER).distinct().withColumn("_p", F.lit(True))
     u = units.join(paid, PLAYER, "left").withColumn("paid", F.coalesce("_p", F.lit(False)))
-    per = u.groupBy("variant").agg(F.count("*").alias("nv"), F.count_if("paid").alias("pv"))
-    whole = Window.partitionBy(F.lit(1))
-    per = (per.withColumn("n", F.sum("nv").over(whole)).withColumn("P", F.sum("pv").over(whole)))
-    e_paid = F.col("nv") * F.col("P") / F.col("n")
-    e_unpaid = F.col("nv") * (F.col("n") - F.col("P")) / F.col("n")
-    cell = (F.when(e_paid > 0, (F.col("pv") - e_paid) ** 2 / e_paid).otherwise(0.0)
-            + F.when(e_unpaid > 0, ((F.col("nv") - F.col("pv")) - e_unpaid) ** 2 / e_unpaid).otherwise(0.0))
-    g = per.agg(F.max("n").cast("bigint").alias("n"), F.count("*").cast("int").alias("variants"),
-                F.sum(cell).alias("chi_square"), F.max("P").alias("P"))
-    present = F.when(F.col("P") > 0, 1).otherwise(0) + F.when(F.col("n") - F.col("P") > 0, 1).otherwise(0)
-    g = g.withColumn("df", ((F.col("variants") - 1) * (present - 1)).cast("int"))
-    g = g.withColumn("p_value", F.when(F.col("df") > 0, chi2_sf(F.col("chi_square"), F.col("df"))))
-    return g.select(F.lit(test).alias("test_name"), "n", "variants", "chi_square", "df", "p_value",
-                    (F.col("p_value") > 0.05).alias("independent"))
+    return chi_square_independence(u, "paid").select(F.lit(test).alias("test_name"), "*")
 
 
 def z_value(p: float) -> float:
@@ -315,11 +331,14 @@ def z_value(p: float) -> float:
     return round(NormalDist().inv_cdf(p), 6)
 
 
-def ab_power(ev: DataFrame, test: str = "onboarding_length", mde: float = 0.02, alpha: float = 0.05,
-             power: float = 0.8, control: str = "control", day: int = 7) -> DataFrame:
-    """Units needed per group to detect ``mde`` on day-N return, against units present."""
+def sample_size(units: DataFrame, mde: float = 0.02, alpha: float = 0.05, power: float = 0.8,
+                control: str = "control") -> DataFrame:
+    """Units needed per group to detect an absolute ``mde`` on ``metric``, against units present.
+
+    n = 2 sigma^2 (z_{1-alpha/2} + z_power)^2 / mde^2, with sigma^2 the sample
+    variance of the control group.
+    """
     z = z_value(1 - alpha / 2) + z_value(power)
-    units = day7_return(ev, test_units(ev, test), day)
     per = units.groupBy("variant").agg(F.count("*").alias("n_actual"), F.var_samp("metric").alias("_v"))
     whole = Window.partitionBy(F.lit(1))
     per = per.withColumn("sigma2", F.max(F.when(F.col("variant") == control, F.col("_v"))).over(whole))
@@ -328,6 +347,12 @@ def ab_power(ev: DataFrame, test: str = "onboarding_length", mde: float = 0.02,
                       (F.col("n_actual") >= need).alias("powered"))
 
 
+def ab_power(ev: DataFrame, test: str = "onboarding_length", mde: float = 0.02, alpha: float = 0.05,
+             power: float = 0.8, control: str = "control", day: int = 7) -> DataFrame:
+    """Units needed per variant to detect ``mde`` on day-N return, against units present."""
+    return sample_size(day7_return(ev, test_units(ev, test), day), mde, alpha, power, control)
+
+
 def ab_segment_effects(ev: DataFrame, test: str = "onboarding_length", control: str = "control",
                        day: int = 7) -> DataFrame:
     """Treatment effect with a 95% interval overall and per platform and install source."""

@@ -92,8 +92,13 @@ def product_revenue(ev: DataFrame) -> DataFrame:
                     F.row_number().over(w).cast("int").alias("rank"))
 
 
-def vip_distribution(ev: DataFrame, as_of: dt.date | str = "2026-05-30") -> DataFrame:
-    """Distinct players per run and VIP level among one day's state snapshots."""
+def vip_distribution(ev: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """Distinct players per run and VIP level among one day's state snapshots.
+
+    Without ``as_of`` each run's own last snapshot day is used.
+    """
+    if as_of is None:
+        return vip_distribution_latest(ev).drop("event_date")
     d = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)

@@ -221,3 +221,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf01, n):
     a = sorted(monetization.daily_revenue(ev).collect())
     b = sorted(monetization.daily_revenue(ev.repartition(n * 7, "event_id")).collect())
     assert a == b
+
+
+def test_chi_square_with_an_empty_cell(spark):
+    # Made-up units: variant 'a' has no unpaid players, so one cell is empty.
+    counts = {("a", True): 12, ("b", True): 5, ("b", False): 9, ("c", True): 4, ("c", False): 14}
+    rows = [(f"{v}{i}", v, o) for (v, o), n in counts.items() for i in range(n)]
+    units = spark.createDataFrame(rows, "user_id string, variant string, paid boolean")
+    got = experiments.chi_square_independence(units, "paid").collect()[0]
+    n = sum(counts.values())
+    row = {v: sum(c for (vv, _), c in counts.items() if vv == v) for v in "abc"}
+    col = {o: sum(c for (_, oo), c in counts.items() if oo == o) for o in (True, False)}
+    chi = sum((counts.get((v, o), 0) - row[v] * col[o] / n) ** 2 / (row[v] * col[o] / n) for v in "abc"
+              for o in (True, False))
+    assert abs(got["chi_square"] - chi) < 1e-9 and got["df"] == 2 and got["n"] == n
