@@ -463,8 +463,9 @@ def ingest_wire_run(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the delivered JSON Lines run, quarantine bad lines, store it as run launch_test."""
     wh = warehouse.open_warehouse(spark)
     parsed = parse_wire_lines(read_table(spark, folder, "event_lines"), NEW_RUN)
-    parsed.quarantine.write.mode("append").saveAsTable(wh.quarantine)
-    store.replace_run(parsed.events, wh.events, NEW_RUN)
+    with store.materialized(parsed.classified):
+        parsed.quarantine.write.mode("append").saveAsTable(wh.quarantine)
+        store.replace_run(parsed.events, wh.events, NEW_RUN)
     return wh.stored_events().filter(F.col("run_id") == NEW_RUN)
 
 

@@ -10,6 +10,8 @@ skipped.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,25 +37,29 @@ def reader_for(path: str) -> str:
     raise ValueError(f"unsupported file type: {path!r} (expected .jsonl, .jsonl.gz or .parquet)")
 
 
-def read_delivery(spark: SparkSession, path: str, run_id: str) -> tuple[DataFrame, DataFrame | None]:
-    """Canonical rows of a delivered file and, for JSON Lines, its quarantined lines."""
+def read_delivery(spark: SparkSession, path: str,
+                  run_id: str) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Canonical rows of a delivered file and, for JSON Lines, its quarantined and classified lines."""
     kind = reader_for(path)
     if kind == "jsonl":
         parsed = parse_wire_lines(read_lines(spark, path), run_id)
-        return parsed.events, parsed.quarantine
+        return parsed.events, parsed.quarantine, parsed.classified
     flat = spark.read.schema(FLAT_FILE_SCHEMA).parquet(path)
-    return canonical_from_flat(flat.withColumn("run_id", F.lit(run_id)), run_id), None
+    return canonical_from_flat(flat.withColumn("run_id", F.lit(run_id)), run_id), None, None
 
 
 def load_file(wh: Warehouse, path: str, run_id: str, truncate: bool = False) -> DataFrame:
     """Load one delivery under ``run_id``; returns every run's statistics afterwards."""
-    events, quarantine = read_delivery(wh.spark, path, run_id)
-    if quarantine is not None:
-        quarantine.withColumn("run_id", F.lit(run_id)).write.mode("append").saveAsTable(wh.quarantine)
-    if truncate:
-        store.replace_run(events, wh.events, run_id)
-    else:
-        store.load_run(events, wh.events)
+    events, quarantine, classified = read_delivery(wh.spark, path, run_id)
+    with contextlib.ExitStack() as stack:
+        if classified is not None:
+            stack.enter_context(store.materialized(classified))
+        if quarantine is not None:
+            quarantine.withColumn("run_id", F.lit(run_id)).write.mode("append").saveAsTable(wh.quarantine)
+        if truncate:
+            store.replace_run(events, wh.events, run_id)
+        else:
+            store.load_run(events, wh.events)
     return store.run_stats(wh.stored_events())
 
 

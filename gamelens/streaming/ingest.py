@@ -46,9 +46,10 @@ def start_wire_ingest(spark: SparkSession, source_dir: str, wh: Warehouse, run_i
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_wire_lines(batch, run_id)
-        append_batch(wh, parsed.events, batch_id)
-        store.overwrite_partitions(parsed.quarantine.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                                   wh.quarantine)
+        with store.materialized(parsed.classified):
+            append_batch(wh, parsed.events, batch_id)
+            store.overwrite_partitions(parsed.quarantine.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                                       wh.quarantine)
 
     writer = (wire_file_lines(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
