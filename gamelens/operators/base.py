@@ -288,7 +288,7 @@ def with_event_date(ev: DataFrame) -> DataFrame:
 DATASET_OVERVIEW_SQL = f"""
 SELECT COUNT(*) AS events, COUNT(DISTINCT {S.PLAYER_KEY}) AS players, COUNT(DISTINCT user_id) AS user_ids,
        COUNT(DISTINCT run_id) AS runs, list(DISTINCT event_name ORDER BY event_name) AS event_names,
-       MIN(event_timestamp) AS first_ts, MAX(event_timestamp) AS last_ts
+       timezone('UTC', MIN(event_timestamp)) AS first_ts, timezone('UTC', MAX(event_timestamp)) AS last_ts
 FROM game_events
 """
 
@@ -318,7 +318,8 @@ SELECT run_id, user_id, event_id, stage_id, NULL, NULL, NULL FROM n WHERE k = 0
 FILTER_EVENTS_SQL = f"""
 WITH src AS (SELECT run_id, user_id, arg_min({S.SOURCE}, (event_timestamp, event_id)) AS source FROM game_events
              WHERE event_name = 'session_start' AND {S.FIRST_SESSION} GROUP BY 1, 2)
-SELECT g.* FROM game_events g JOIN src USING (run_id, user_id)
+SELECT g.* REPLACE (timezone('UTC', g.event_timestamp) AS event_timestamp)
+FROM game_events g JOIN src USING (run_id, user_id)
 WHERE g.run_id IN ('baseline', 'bad_traffic')
   AND {S.EVENT_DATE} BETWEEN DATE '2026-03-10' AND DATE '2026-04-09'
   AND g.event_name IN ('session_start', 'iap_purchase') AND lower(trim(g.platform)) = 'ios'

@@ -261,7 +261,7 @@ WITH s AS (
                   AND {S.prop('currency')} = 'gold'), 0) AS gold_spent,
          bool_or(event_name = 'session_end') AS has_end
   FROM game_events WHERE session_id IS NOT NULL AND session_id <> '' GROUP BY 1, 2, 3)
-SELECT run_id, user_id, session_id, start_ts, end_ts,
+SELECT run_id, user_id, session_id, timezone('UTC', start_ts) AS start_ts, timezone('UTC', end_ts) AS end_ts,
        CAST(floor(epoch_us(end_ts) / 1e6 - epoch_us(start_ts) / 1e6) AS BIGINT) AS duration_sec,
        CAST(logged_duration_sec AS BIGINT) AS logged_duration_sec, events, stages,
        CAST(gems_spent AS BIGINT) AS gems_spent, CAST(gold_spent AS BIGINT) AS gold_spent, has_end,

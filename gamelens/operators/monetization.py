@@ -420,7 +420,8 @@ WITH b AS (SELECT run_id, user_id, event_id, event_timestamp, {S.PRICE} AS price
 r AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS purchase_number,
              CAST(SUM(price_usd) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS running_spend
       FROM b WINDOW w AS (PARTITION BY run_id, user_id ORDER BY event_timestamp, event_id))
-SELECT run_id, user_id, event_id, event_timestamp, CAST(price_usd AS DECIMAL(18,2)) AS price_usd, purchase_number,
+SELECT run_id, user_id, event_id, timezone('UTC', event_timestamp) AS event_timestamp,
+       CAST(price_usd AS DECIMAL(18,2)) AS price_usd, purchase_number,
        running_spend,
        (SELECT CAST(MAX(vip_level) AS INTEGER) FROM vip_levels v WHERE v.min_spend_usd <= r.running_spend) AS vip_tier,
        logged_vip_level

@@ -179,7 +179,7 @@ UNION ALL SELECT run_id, 'span', 'last_date', CAST(strftime(MAX({S.EVENT_DATE}),
           FROM game_events GROUP BY 1
 """
 
-_DIFF_COLUMNS = ("event_name, event_timestamp, user_id, device_id, platform, os_version, app_version, device_model, "
+_DIFF_COLUMNS = ("event_name, timezone('UTC', event_timestamp) AS event_timestamp, user_id, device_id, platform, os_version, app_version, device_model, "
                  "country, language, player_level, vip_level, total_spent_usd, days_since_install, cohort_date, "
                  "current_chapter, ab_tests, event_properties")
 
