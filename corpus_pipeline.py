@@ -34,9 +34,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents so that sources meet their target weights; a document taken twice has two rows."""
-    taken = mixture.mix_sources(docs).filter("repeats > 0").groupBy("doc_id").agg(F.max("repeats").alias("repeats"))
+    taken = mixture.mix_sources(docs).filter("repeats > 0").groupBy("doc_id").agg(F.max("repeats").cast("int").alias("_times"))
     rows = docs.join(broadcast_if_small(stored(taken, "taken")), "doc_id")
-    return rows.withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select(*docs.columns)
+    return rows.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -87,8 +87,8 @@ class Model:
 
     def shares(self, words: Words) -> np.ndarray:
         """Of each text: the part of its words in every language."""
-        out = np.zeros((words.n_docs, len(self.languages)))
-        if len(words.doc):
+        out = np.zeros((words.n_docs, max(1, len(self.languages))))
+        if len(words.doc) and self.languages:
             at, there = chains(words.doc)
             marginals, _ = forward_backward(evidence(words, self.table)[at], there, self.change)
             np.add.at(out, words.doc[at[there]], marginals[there])
@@ -103,6 +103,8 @@ def fit(texts: list[str], langs: list[str], rounds: int = 25) -> Model:
     """
     languages = sorted(set(langs))
     n = len(languages)
+    if not n:
+        return Model([], np.zeros((1, 0)), np.zeros((0, 0)))
     words = Words(texts)
     truth = np.array([languages.index(x) for x in langs], np.int64)[words.doc]
     at, there = chains(np.zeros(len(words.doc), np.int64))
@@ -139,7 +141,7 @@ def _predict(model: Model) -> Callable:
             for first, end, words in chunks(texts):
                 shares = model.shares(words)
                 best = shares.argmax(1)
-                lettered = np.array([any(map(str.isalpha, t or "")) for t in texts[first:end]])
+                lettered = np.array([bool(model.languages) and any(map(str.isalpha, t or "")) for t in texts[first:end]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first), pa.array(names[np.where(lettered, best, -1)], pa.string()),
                      pa.array(np.where(lettered, np.clip(shares.max(1), 0, 1), 0.0))], names=["doc_id", "lang_pred", "score"])
@@ -160,8 +162,8 @@ def languages(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     ``lang`` is read only to train, and only where ``held_out`` is false.
     ``score`` is the part of the words that are in the predicted language.  A
-    null text, or one without letters, gives ``und`` and 0.  The table must
-    hold at least one labelled text; an empty table gives no rows.
+    null text, or one without letters, gives ``und`` and 0.  So does
+    every text if none has a language to learn from.  An empty table gives no rows.
     """
     model = train(docs, sample)
     found = docs.select("doc_id", "text").mapInArrow(_predict(model), "doc_id long, lang_pred string, score double")

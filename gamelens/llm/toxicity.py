@@ -115,6 +115,8 @@ class Model:
 
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
     """Train on texts with labels 0 and 1; without any toxic text every score is near 0."""
+    if not toxic.any():
+        return Model(np.zeros(SLOTS * (1 + len(PREFIXES)), np.float32), -5.0)
     lexicon = mine(texts, toxic)
     own = slots(Words([" ".join(INSULTS)]))[0]
     kind, order = lexicon // SLOTS, np.arange(len(lexicon))
