@@ -143,6 +143,12 @@ def props(fields: dict[str, str], c: Column | str = "event_properties",
     return {k: typed(parsed.getField(k), kind, default) for k, kind in fields.items()}
 
 
+def is_json_object(c: Column) -> Column:
+    """Whether text is exactly one JSON object, with nothing but white space around it."""
+    one = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & one, F.lit(False))
+
+
 def price(c: Column | str = "event_properties") -> Column:
     """Payload ``price_usd`` as exact money, 0 when missing."""
     return typed(prop("price_usd", c), "money")

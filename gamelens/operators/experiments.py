@@ -240,7 +240,7 @@ def srm_check(ev: DataFrame, tests: DataFrame, test: str) -> DataFrame:
     m = m.withColumn("_total", F.sum("users").over(whole)).withColumn("_w", F.sum("weight").over(whole))
     m = m.withColumn("_exp", F.col("_total") * F.col("weight") / F.col("_w"))
     g = m.agg(F.count("*").cast("int").alias("variants"), F.max("_total").cast("bigint").alias("total"),
-              F.sum((F.col("users") - F.col("_exp")) ** 2 / F.col("_exp")).alias("chi_square"))
+              F.sum(F.try_divide((F.col("users") - F.col("_exp")) ** 2, F.col("_exp"))).alias("chi_square"))
     g = g.withColumn("df", (F.col("variants") - 1).cast("int"))
     g = g.withColumn("p_value", chi2_sf(F.col("chi_square"), F.col("df")))
     return g.select(F.lit(test).alias("test_name"), "variants", "total", "chi_square", "df", "p_value",
@@ -249,7 +249,7 @@ def srm_check(ev: DataFrame, tests: DataFrame, test: str) -> DataFrame:
 
 def _group_stats(units: DataFrame, keys: list[str]) -> DataFrame:
     return units.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("metric").alias("mean"),
-                                    F.var_pop("metric").alias("var_pop"), F.var_samp("metric").alias("var_samp"))
+                                    F.var_pop("metric").alias("var_pop"))
 
 
 def _with_control(stats: DataFrame, part: list[str], key: str, control: str) -> DataFrame:
@@ -257,7 +257,7 @@ def _with_control(stats: DataFrame, part: list[str], key: str, control: str) ->
     w = Window.partitionBy(*part) if part else Window.partitionBy(F.lit(1))
     is_c = F.col(key) == control
     out = stats
-    for c in ("n", "mean", "var_pop", "var_samp"):
+    for c in ("n", "mean", "var_pop"):
         out = out.withColumn(f"{c}_c", F.max(F.when(is_c, F.col(c))).over(w))
     return out.filter(~is_c)
 
@@ -282,7 +282,8 @@ def _ttest_columns(s: DataFrame, keys: list[str]) -> DataFrame:
     diff = F.col("mean") - F.col("mean_c")
     se = F.sqrt(F.col("var_pop_c") / F.col("n_c") + F.col("var_pop") / F.col("n"))
     dof = F.col("n_c") + F.col("n") - 2
-    sp2 = ((F.col("n_c") - 1) * F.col("var_samp_c") + (F.col("n") - 1) * F.col("var_samp")) / dof
+    # n times the population variance is the sum of squares, 0 for a group of one.
+    sp2 = F.try_divide(F.col("n_c") * F.col("var_pop_c") + F.col("n") * F.col("var_pop"), dof)
     sp = F.sqrt(sp2 * (1.0 / F.col("n_c") + 1.0 / F.col("n")))
     t = F.when((dof > 0) & (sp > 0), diff / sp)
     return s.select(

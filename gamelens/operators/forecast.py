@@ -225,8 +225,8 @@ def revenue_forecast(ev: DataFrame, plan: DataFrame, days: int = 30, max_day: in
                     F.round(F.col("existing_revenue") + F.col("planned_revenue"), 2).alias("total_revenue"))
 
 
-# Poisson(1) cumulative probabilities P(K <= k), k = 0..11, from e^-1 / k!.
-_POISSON1_CDF = tuple(sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(12))
+# Poisson(1) cumulative probabilities P(K <= k), k = 0..18, from e^-1 / k!: beyond, doubles reach 1.
+_POISSON1_CDF = tuple(sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(19))
 
 
 def poisson_weight(u: Column) -> Column:

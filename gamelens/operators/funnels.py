@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.functions import sqltext as S
-from gamelens.functions.expr import PLAYER, event_order, is_first_session, named, norm_platform, pct, props
+from gamelens.functions.expr import (PLAYER, event_order, install_source, is_first_session, named, named_in,
+                                     norm_country, norm_platform, pct, props)
 
 # The standard install-to-purchase funnel: (step label, flag over a row).
 DEFAULT_STEPS = (
@@ -34,7 +35,8 @@ def player_flags(ev: DataFrame, steps=DEFAULT_STEPS, extra: dict | None = None)
 
 def conversion_funnel(ev: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
     """Players reaching each step, one row per step."""
-    flags = player_flags(ev, steps)
+    needed = sorted({"session_start" if kind == "install" else kind for _, kind in steps})
+    flags = player_flags(ev.filter(named_in(needed)), steps)
     g = flags.agg(*[F.count_if(f"s{i}").alias(f"s{i}") for i in range(len(steps))])
     return g.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("step"), F.lit(i + 1).alias("step_order"), F.col(f"s{i}").alias("users"))
@@ -43,9 +45,15 @@ def conversion_funnel(ev: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
 
 
 def funnel_rates(ev: DataFrame, by: str = "platform") -> DataFrame:
-    """The funnel in one row per platform, with each step as a percentage of installs."""
-    plat = norm_platform()
-    extra = {by: F.min_by(plat, F.when(F.col("platform").isNotNull(), event_order()))}
+    """The funnel in one row per platform, country or install source, with each step as a percentage of installs.
+
+    A player counts for the value of their earliest event that has one; the
+    install source is that of their earliest first-session start.
+    """
+    value, given = {"platform": (norm_platform(), F.col("platform").isNotNull()),
+                    "country": (norm_country(), norm_country().isNotNull()),
+                    "install_source": (install_source(), _step_flag("install"))}[by]
+    extra = {by: F.min_by(value, F.when(given, event_order()))}
     flags = player_flags(ev, DEFAULT_STEPS, extra)
     g = flags.groupBy(by).agg(F.count_if("s0").alias("installs"), F.count_if("s1").alias("tutorial_complete"),
                               F.count_if("s2").alias("did_gacha"), F.count_if("s3").alias("did_purchase"))

@@ -215,8 +215,8 @@ def payer_segments(ev: DataFrame) -> DataFrame:
 
 
 def revenue_mix(ev: DataFrame, usd_per_ad: float = 0.02) -> DataFrame:
-    """Purchase revenue against estimated rewarded-ad revenue per run."""
-    g = ev.filter(named_in(["iap_purchase", "ad_completed"])).groupBy("run_id").agg(
+    """Purchase revenue against estimated rewarded-ad revenue of every run, also of one without either."""
+    g = ev.groupBy("run_id").agg(
         _money_sum(F.when(named("iap_purchase"), price())).alias("iap_revenue"),
         F.count_if(named("ad_completed")).alias("ad_views"))
     ad_rev = (F.col("ad_views").cast("decimal(20,0)") * F.lit(str(usd_per_ad)).cast("decimal(10,4)")).cast(MONEY)
@@ -341,7 +341,7 @@ FROM (SELECT run_id,
              CAST(SUM(CASE WHEN event_name = 'iap_purchase' THEN {S.PRICE} ELSE 0 END) AS DECIMAL(18,2)) AS iap_revenue,
              COUNT(*) FILTER (WHERE event_name = 'ad_completed') AS ad_views,
              CAST(COUNT(*) FILTER (WHERE event_name = 'ad_completed') * 0.02 AS DECIMAL(18,2)) AS ad_revenue
-      FROM game_events WHERE event_name IN ('iap_purchase', 'ad_completed') GROUP BY 1)
+      FROM game_events GROUP BY 1)
 """
 
 TIME_TO_FIRST_PURCHASE_SQL = """

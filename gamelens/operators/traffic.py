@@ -1,8 +1,7 @@
 """Traffic quality: install sources, cohort D1, spikes, bots and channel ROI.
 
-Most reports here start from :func:`player_profile`, one grouped pass over
-the log giving every per-player fact they need (install source, session
-counts and lengths, progress, spend).  It aggregates map-side, so even a
+Most reports here start from :func:`install_profile`, which gives every
+per-player fact they need (install source, session counts and lengths, progress, spend).  It aggregates map-side, so even a
 single account sending a large share of all rows is reduced to one partial
 row per task before the shuffle.
 """
@@ -16,6 +15,7 @@ from gamelens.functions import sqltext as S
 from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, install_source,
                                      is_first_session, named, named_in, pct, price, props, ratio,
                                      utc_date)
+from gamelens.operators.base import installed_players
 from gamelens.sources.tables import small
 
 AGE = "days_since_install"
@@ -29,16 +29,11 @@ def _money_sum(c) -> Column:
     return F.coalesce(F.sum(c), _zero()).cast(MONEY)
 
 
-def player_profile(ev: DataFrame) -> DataFrame:
-    """One row per player with install, activity, progress and spend facts."""
-    start = named("session_start")
-    first = start & is_first_session()
-    end = named("session_end")
-    buy = named("iap_purchase")
+def _facts() -> list[Column]:
+    """Activity, progress and spend of a player: counts, sums and maxima that combine before the shuffle."""
+    start, end, buy = named("session_start"), named("session_end"), named("iap_purchase")
     dur = props({"session_duration_sec": "bigint"})["session_duration_sec"]
-    return ev.groupBy(*PLAYER).agg(
-        F.coalesce(F.bool_or(first), F.lit(False)).alias("installed"),
-        F.min_by(install_source(), F.when(first, event_order())).alias("source"),
+    return [
         F.count_if(start).alias("starts"),
         F.max(F.when(start, F.col(AGE))).alias("max_start_age"),
         F.count_if(end).alias("ends"),
@@ -47,7 +42,27 @@ def player_profile(ev: DataFrame) -> DataFrame:
         F.count_if(named_in(["tutorial_complete", "stage_complete"])).alias("progress"),
         F.count_if(buy).alias("purchases"),
         _money_sum(F.when(buy, price())).alias("revenue"),
-    )
+    ]
+
+
+def player_profile(ev: DataFrame) -> DataFrame:
+    """One row per player with install, activity, progress and spend facts."""
+    first = named("session_start") & is_first_session()
+    return ev.groupBy(*PLAYER).agg(
+        F.coalesce(F.bool_or(first), F.lit(False)).alias("installed"),
+        F.min_by(install_source(), F.when(first, event_order())).alias("source"), *_facts())
+
+
+def install_profile(ev: DataFrame) -> DataFrame:
+    """The same facts for installed players only, with their source.
+
+    Only the events that matter leave the scan.  Sources need the earliest of
+    several rows, so they come from the few first-session starts, and the rest
+    is a plain hash aggregate.
+    """
+    needed = ["session_start", "session_end", "tutorial_complete", "stage_complete", "iap_purchase"]
+    facts = ev.filter(named_in(needed)).groupBy(*PLAYER).agg(*_facts())
+    return installed_players(ev).join(facts, PLAYER)
 
 
 def installs(profile: DataFrame) -> DataFrame:
@@ -57,7 +72,7 @@ def installs(profile: DataFrame) -> DataFrame:
 
 def source_quality(ev: DataFrame) -> DataFrame:
     """Per install source: installs, D1, D7, conversion, revenue, ARPU and rank."""
-    p = installs(player_profile(ev))
+    p = install_profile(ev)
     g = p.groupBy("source").agg(
         F.count("*").alias("installs"),
         F.count_if(F.col("max_start_age") >= 1).alias("_d1"),
@@ -115,7 +130,7 @@ def install_spikes(ev: DataFrame, window: int = 7, factor: float = 2.0) -> DataF
 
 def fraud_profile(ev: DataFrame) -> DataFrame:
     """Per install source, over session_end rows: players, D1, D7 and mean session seconds."""
-    p = installs(player_profile(ev)).filter(F.col("ends") > 0)
+    p = install_profile(ev).filter(F.col("ends") > 0)
     g = p.groupBy("source").agg(
         F.count("*").alias("users"),
         F.count_if(F.col("max_end_age") >= 1).alias("_d1"),
@@ -134,7 +149,7 @@ def suspected_flag(max_sessions: int = 2, max_seconds: int = 300) -> Column:
 
 def suspected_bots(ev: DataFrame, cac: DataFrame, max_sessions: int = 2, max_seconds: int = 300) -> DataFrame:
     """Suspected bots among installs per source and the acquisition money they cost."""
-    p = installs(player_profile(ev)).withColumn("suspect", suspected_flag(max_sessions, max_seconds))
+    p = install_profile(ev).withColumn("suspect", suspected_flag(max_sessions, max_seconds))
     g = p.groupBy("source").agg(F.count("*").alias("installs"), F.count_if("suspect").alias("suspected"))
     costs = cac.select(F.col("install_source").alias("source"), F.col("cac_usd").cast("double"))
     out = g.join(small(costs), "source", "left")
@@ -165,7 +180,7 @@ def clean_metrics(ev: DataFrame, max_sessions: int = 2, max_seconds: int = 300)
 
 def channel_roi(ev: DataFrame, cac: DataFrame) -> DataFrame:
     """Per acquisition channel: installs, revenue, LTV, CAC, spend and ROI = LTV / CAC."""
-    p = installs(player_profile(ev))
+    p = install_profile(ev)
     g = p.groupBy("source").agg(F.count("*").alias("installs"), _money_sum("revenue").alias("revenue"))
     costs = cac.select(F.col("install_source").alias("source"), F.col("cac_usd").cast("double"))
     out = g.join(small(costs), "source", "left").withColumn("ltv", ratio("revenue", "installs", 4))

@@ -464,8 +464,9 @@ def ingest_wire_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse.open_warehouse(spark)
     parsed = parse_wire_lines(read_table(spark, folder, "event_lines"), NEW_RUN)
     with store.materialized(parsed.classified):
-        parsed.quarantine.write.mode("append").saveAsTable(wh.quarantine)
+        warehouse.keep_quarantine(wh, parsed.quarantine, NEW_RUN)
         store.replace_run(parsed.events, wh.events, NEW_RUN)
+    warehouse.finish_load(wh, NEW_RUN)
     return wh.stored_events().filter(F.col("run_id") == NEW_RUN)
 
 

@@ -4,7 +4,8 @@ The reader is chosen by suffix: ``.jsonl`` / ``.jsonl.gz`` files are parsed
 as nested JSON Lines (bad lines quarantined), ``.parquet`` as the flat log;
 any other suffix is rejected before anything is written.  With ``truncate``
 the run's earlier rows are replaced, otherwise the rows are appended (a
-repeated load duplicates them).  Write errors propagate; no batch is
+repeated load duplicates them).  The run's rollups are refreshed and its
+defaulted rows counted.  Write errors propagate; no batch is
 skipped.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from gamelens.sources import store
 from gamelens.sources.canonical import canonical_from_flat, parse_wire_lines, read_lines
 from gamelens.sources.schema import FLAT_SCHEMA
-from gamelens.sources.warehouse import Warehouse
+from gamelens.sources.warehouse import Warehouse, finish_load, keep_quarantine
 
 # A delivered flat file has no run label; the load assigns it.
 FLAT_FILE_SCHEMA = T.StructType([f for f in FLAT_SCHEMA.fields if f.name != "run_id"])
@@ -55,11 +56,12 @@ def load_file(wh: Warehouse, path: str, run_id: str, truncate: bool = False) ->
         if classified is not None:
             stack.enter_context(store.materialized(classified))
         if quarantine is not None:
-            quarantine.withColumn("run_id", F.lit(run_id)).write.mode("append").saveAsTable(wh.quarantine)
+            keep_quarantine(wh, quarantine, run_id)
         if truncate:
             store.replace_run(events, wh.events, run_id)
         else:
             store.load_run(events, wh.events)
+    finish_load(wh, run_id)
     return store.run_stats(wh.stored_events())
 
 

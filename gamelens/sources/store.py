@@ -132,9 +132,21 @@ def materialized(df: DataFrame):
         df.unpersist()
 
 
+# Partition of rows that no stream wrote, in tables that streams write too.
+NO_BATCH = -1
+
+
+def _in_batch(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows for a table with a ``batch_id`` level, when they have none."""
+    if "batch_id" in cols and "batch_id" not in df.columns:
+        return df.withColumn("batch_id", F.lit(NO_BATCH).cast("bigint"))
+    return df
+
+
 def load_run(ev: DataFrame, table: str, run_id: str | None = None) -> None:
     """Append canonical rows to the events table (optionally relabelled)."""
     spark = ev.sparkSession
+    ev = _in_batch(ev, _columns(spark, table))
     if run_id is not None:
         ev = ev.withColumn("run_id", F.lit(run_id))
     with materialized(ev) as rows:
@@ -149,6 +161,7 @@ def overwrite_run(df: DataFrame, table: str, run_id: str, cluster: bool = False)
     other runs untouched.
     """
     spark = df.sparkSession
+    df = _in_batch(df, _columns(spark, table))
     cols = [c for c in _columns(spark, table) if c != "run_id"]
     rest = [p for p in partition_columns(spark, table) if p != "run_id"]
     spec = ", ".join([f"run_id = {sql_text(run_id)}", *rest])

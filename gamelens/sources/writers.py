@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gamelens.functions.expr import is_json_object
 from gamelens.sources.schema import DEVICE_FIELDS, FLAT_COLUMNS, USER_FIELDS
 
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -53,9 +54,10 @@ def to_wire_lines(ev: DataFrame) -> DataFrame:
     )
     envelope = F.to_json(obj, {"ignoreNullFields": "false"})
     # The payload is spliced in as stored, so its keys, values and JSON nulls
-    # survive exactly; text that is not a JSON object is written as a string.
+    # survive exactly; only line breaks between its tokens become spaces, as an
+    # event takes one line.  Text that is not a JSON object is written as a string.
     ep = F.col("event_properties")
-    payload = (F.when(F.json_object_keys(ep).isNotNull(), ep)
+    payload = (F.when(is_json_object(ep), F.regexp_replace(ep, r"[\r\n]+", " "))
                 .otherwise(F.regexp_extract(F.to_json(F.array(ep)), r"^\[(.*)\]$", 1)))
     payload = F.coalesce(payload, F.lit("null"))
     line = F.concat(F.expr("substring(_envelope, 1, length(_envelope) - 1)"),

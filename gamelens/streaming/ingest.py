@@ -1,55 +1,39 @@
 """Continuous ingest of delivered JSON Lines files into the stored events table.
 
-Each arriving file is read whole (``wholetext``) so its 1-based line numbers
-are known, split into lines, parsed with the same rules as a batch ingest and
+Arriving files are read line by line, numbered per file, parsed with the same rules as a batch ingest and
 written per micro-batch.  The events and quarantine tables carry ``batch_id``
 as their last partition level and each batch overwrites exactly its own
 partitions, so when Spark replays a batch after a failure the rows replace
 themselves instead of doubling.  The file source's checkpointed log makes a
 restarted query skip files it already committed.
-
-A delivered file is one row before it is split, so files should stay well
-under the 2 GB row limit; gzip files are unsplittable in any case.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gamelens.sources import store
-from gamelens.sources.canonical import parse_wire_lines
-from gamelens.sources.warehouse import Warehouse, append_batch
+from gamelens.sources.canonical import SPLIT_COLUMNS, number_lines, parse_wire_lines
+from gamelens.sources.warehouse import Warehouse, append_batch, batch_key, keep_quarantine
 
 
 def wire_file_lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of (file_name, line_number, line) from JSON Lines files arriving in ``source_dir``."""
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    """A stream of lines from JSON Lines files arriving in ``source_dir``, to be numbered per batch."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(source_dir).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    return files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
-
-
-def _quarantine_table(wh: Warehouse) -> None:
-    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.quarantine} (file_name string, line_number bigint, "
-                 "line string, reason string, batch_id bigint) USING parquet PARTITIONED BY (batch_id)")
+    return reader.load(source_dir).selectExpr(*SPLIT_COLUMNS, "value as line")
 
 
 def start_wire_ingest(spark: SparkSession, source_dir: str, wh: Warehouse, run_id: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest stream; ``wh`` must have been opened with ``streaming=True``."""
-    _quarantine_table(wh)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_wire_lines(batch, run_id)
+        parsed, key = parse_wire_lines(number_lines(batch), run_id), batch_key(checkpoint, batch_id)
         with store.materialized(parsed.classified):
-            append_batch(wh, parsed.events, batch_id)
-            store.overwrite_partitions(parsed.quarantine.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                                       wh.quarantine)
+            append_batch(wh, parsed.events, key)
+            keep_quarantine(wh, parsed.quarantine, run_id, key)
 
     writer = (wire_file_lines(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gamelens.sources.canonical import canonical_from_flat
 from gamelens.sources.schema import FLAT_SCHEMA
-from gamelens.sources.warehouse import Warehouse, append_batch, build_rollups, refresh_touched_rollups
+from gamelens.sources.warehouse import Warehouse, append_batch, batch_key, build_rollups, refresh_touched_rollups
 
 
 def flat_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def start_rollup_stream(spark: SparkSession, source_dir: str, wh: Warehouse, che
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         events = canonical_from_flat(batch).persist()
         try:
-            append_batch(wh, events, batch_id)
+            append_batch(wh, events, batch_key(checkpoint, batch_id))
             touched = events.select(
                 "run_id", "event_month",
                 (F.year("cohort_date") * 100 + F.month("cohort_date")).alias("cohort_month")).distinct()
