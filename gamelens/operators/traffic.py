@@ -1,9 +1,10 @@
 """Traffic quality: install sources, cohort D1, spikes, bots and channel ROI.
 
 Most reports here start from :func:`install_profile`, which gives every
-per-player fact they need (install source, session counts and lengths, progress, spend).  It aggregates map-side, so even a
-single account sending a large share of all rows is reduced to one partial
-row per task before the shuffle.
+per-player fact they need (install source, session counts and lengths,
+progress, spend).  It aggregates map-side, so even a single account sending a
+large share of all rows is reduced to one partial row per task before the
+shuffle.
 """
 
 from __future__ import annotations
