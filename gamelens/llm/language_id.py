@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gamelens.llm.toxicity import held_out
 from gamelens.llm.words import Words, chunks, mix
 
-SAMPLE = 800      # labelled documents the model is fitted on
+SAMPLE = 400      # labelled documents the model is fitted on
 BITS = 15         # hash slots per kind of feature, as a power of 2
 CHAIN = 64        # words of a chain; longer texts are cut into several
 UNDETERMINED = "und"
@@ -110,7 +110,9 @@ def fit(texts: list[str], langs: list[str], rounds: int = 25) -> Model:
     at, there = chains(np.zeros(len(words.doc), np.int64))
     parts, whole = features(words)
     own = np.repeat(np.arange(len(words.doc)), words.lengths)
-    slots, owner = np.concatenate([*parts, whole]), np.concatenate([own, own, np.arange(len(whole))])
+    slots = np.concatenate([*parts, whole], dtype=np.int32)
+    owner = np.concatenate([own, own, np.arange(len(whole))], dtype=np.int32)
+    del parts, whole, own
     known = np.zeros((n, n))
     follows = np.flatnonzero((np.arange(1, len(truth)) % CHAIN) != 0)
     np.add.at(known, (truth[follows], truth[follows + 1]), 1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gamelens.llm.words import Words, chunks
 
-SAMPLE = 12_000         # labelled documents the model is fitted on
+SAMPLE = 8_000         # labelled documents the model is fitted on
 PREFIXES = (4, 5, 6)
 SLOTS = 1 << 17         # hash slots of words, and of beginnings of each length
 LEXICON = 600           # slots that make up the mined lexicons
@@ -126,7 +126,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     place = np.zeros(len(voters), np.int64) - 1
     used = np.union1d(lexicon, own)
     place[used] = np.arange(len(used))
-    votes, x = [], np.zeros((len(texts), len(used)))
+    votes, x = [], np.zeros((len(texts), len(used) + 1), np.float32)
     for first, end, words in chunks(texts):
         votes.append(np.concatenate([rates(words, voters) > RATE, patterns(words)], 1))
         n = np.maximum(np.bincount(words.doc, minlength=words.n_docs), 1)
@@ -135,7 +135,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
             np.add.at(x, (first + words.doc[hit], place[row[hit]]), 100 / n[words.doc[hit]])
     target = label_model(np.concatenate(votes).astype(float), toxic)
     # Frequencies of single words are too rare to weigh apart, so all start from one shared column.
-    x = np.concatenate([x, x.sum(1, keepdims=True)], 1)
+    x[:, -1] = x[:, :-1].sum(1)
     w, bias, step = np.zeros(x.shape[1]), -2.0, np.full(x.shape[1] + 1, 1e-8)
     for _ in range(300):
         error = 1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - target

@@ -8,16 +8,16 @@ from functools import cache
 import numpy as np
 
 # Characters handled at once; bounds the memory of one step (about 60 bytes each).
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 20
 
 
 @cache
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per code point: its lower-case form, whether it is a word character, a random 64-bit value."""
-    chars = [chr(i) for i in range(0x110000)]
-    lower = np.fromiter((ord(c.lower()[0]) for c in chars), np.uint32, len(chars))
-    word = np.fromiter((c.isalnum() or c == "_" for c in chars), bool, len(chars))
-    return lower, word, np.random.default_rng(7).integers(1, 1 << 63, len(chars), dtype=np.uint64)
+    n = 0x110000
+    lower = np.fromiter((ord(chr(i).lower()[0]) for i in range(n)), np.uint32, n)
+    word = np.fromiter((chr(i).isalnum() or i == 95 for i in range(n)), bool, n)
+    return lower, word, np.random.default_rng(7).integers(1, 1 << 63, n, dtype=np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
