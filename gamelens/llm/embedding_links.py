@@ -21,7 +21,9 @@ from gamelens.llm.storage import stored
 
 THRESHOLD = 0.9
 SAMPLE = 20_000  # vectors that the centres are fitted on
-BLOCK = 256      # vectors or queries of a list handled together
+BLOCK = 1024     # vectors or queries of a list handled together
+PAIRS = 1 << 16  # pairs compared at once
+SPREAD = 2.0     # how far lists are probed, see Index.probes
 
 
 def kmeans(x: np.ndarray, k: int, rounds: int = 12, seed: int = 3) -> np.ndarray:
@@ -63,15 +65,19 @@ class Index:
         return near, code.astype(np.uint8), np.linalg.norm(rest, axis=1)
 
     def probes(self, x: np.ndarray, near: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(row, list)``: every list that can hold a vector within ``reach`` of the row.
+        """``(row, list)``: the lists, from the row's own upwards, likely to hold vectors within ``reach`` of it.
 
         Such a vector lies nearer to its own centre than to the row's, so the
-        row is no farther than ``reach`` from the plane halfway between them.
+        way to it crosses the plane halfway between the two.  Of a step in some
+        direction in ``d`` dimensions, ``1 / sqrt(d)`` goes towards the plane on
+        average; ``SPREAD`` times that is searched, or the whole step if less.
         """
-        far = ((x[:, None, :] - self.coarse) ** 2).sum(2) if len(x) * self.coarse.size < 1 << 22 else \
-            (x ** 2).sum(1)[:, None] - 2 * x @ self.coarse.T + (self.coarse ** 2).sum(1)
-        apart = np.sqrt(((self.coarse[near][:, None, :] - self.coarse) ** 2).sum(2))
-        return np.nonzero(far - far[np.arange(len(x)), near][:, None] <= 2 * reach * apart + 1e-6)
+        square = (self.coarse ** 2).sum(1)
+        far = square - 2 * x @ self.coarse.T
+        apart = np.sqrt(np.maximum(square[near][:, None] + square - 2 * self.coarse[near] @ self.coarse.T, 0))
+        step = reach * min(1.0, SPREAD / x.shape[1] ** 0.5)
+        close = far - far[np.arange(len(x)), near][:, None] <= 2 * step * apart + 1e-6
+        return np.nonzero(close & (np.arange(len(self.coarse)) >= near[:, None]))
 
     def similarity(self, x: np.ndarray, lists: int, code: np.ndarray) -> np.ndarray:
         """Inner products of the rows of ``x`` with coded vectors of one list, from lookup tables."""
@@ -81,28 +87,27 @@ class Index:
         return total
 
 
+def _unit(vectors: pa.Array, rows: int) -> np.ndarray:
+    x = vectors.flatten().to_numpy().astype(float).reshape(rows, -1)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def _file(index: Index, threshold: float) -> Callable:
     reach = (2 - 2 * threshold) ** 0.5
-    schema = pa.schema([("vec_id", pa.int64()), ("copies", pa.int64()), ("vector", pa.list_(pa.float64())), ("list", pa.int32()),
-                        ("code", pa.binary()), ("error", pa.float64()), ("asks", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
-                ids, copies = (batch.column(c).to_numpy() for c in ("vec_id", "copies"))
-                x = batch.column("vector").flatten().to_numpy().astype(float).reshape(batch.num_rows, -1)
-                x = x / np.abs(x).max(1, keepdims=True)
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                x = _unit(batch.column("vector"), batch.num_rows)
                 near, code, error = index.encode(x)
                 row, lists = index.probes(x, near, reach)
-                every = np.concatenate([np.arange(len(x)), row])
-                asks = np.arange(len(every)) >= len(x)
+                ends = np.searchsorted(row, np.arange(len(x) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[every]), pa.array(copies[every]),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(every) + 1, dtype=np.int32) * x.shape[1]), pa.array(x[every].ravel())),
-                     pa.array(np.concatenate([near, lists]).astype(np.int32)), pa.array([code[i].tobytes() for i in every]),
-                     pa.array(error[every]), pa.array(asks)], schema=schema)
+                    [*batch.columns, pa.array(near.astype(np.int32)), pa.array([c.tobytes() for c in code]), pa.array(error),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(lists.astype(np.int32)))],
+                    names=[*batch.schema.names, "home", "code", "error", "probes"])
     return run
 
 
@@ -117,29 +122,40 @@ def _search(index: Index, threshold: float) -> Callable:
                 asks = t.column("asks").to_numpy()
                 if asks.all() or not asks.any():
                     continue
-                ids, copies = t.column("vec_id").to_numpy(), t.column("copies").to_numpy()
-                x = t.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-                q, v = np.flatnonzero(asks), np.flatnonzero(~asks)
+                ids, copies, error = (t.column(c).to_numpy() for c in ("vec_id", "copies", "error"))
+                at = t.column("list")[0].as_py()
+                visits = t.column("home").to_numpy() != at
+                x = _unit(t.column("vector").combine_chunks(), len(ids))
+                queries, v = np.flatnonzero(asks), np.flatnonzero(~asks)
                 code = np.frombuffer(b"".join(t.column("code").take(pa.array(v)).to_pylist()), np.uint8).reshape(len(v), -1)
-                rough = index.similarity(x[q], t.column("list")[0].as_py(), code)
-                a, b = np.nonzero(rough + t.column("error").to_numpy()[v] >= threshold - 1e-9)
-                a, b = q[a], v[b]
-                exact = np.einsum("ij,ij->i", x[a], x[b]) >= threshold
-                a, b = a[exact & (ids[a] != ids[b])], b[exact & (ids[a] != ids[b])]
                 links = np.zeros(len(ids), np.int64)
-                np.add.at(links, a, copies[b])
                 names, node = np.unique(ids, return_inverse=True)
-                lead = leaders(node[a], node[b], len(names))
+                lead = np.arange(len(names))
+                step = max(1, PAIRS // len(v))
+                for q in (queries[k:k + step] for k in range(0, len(queries), step)):
+                    a, b = np.nonzero(index.similarity(x[q], at, code) + error[v] >= threshold - 1e-9)
+                    a, b = q[a], v[b]
+                    linked = (np.einsum("ij,ij->i", x[a], x[b]) >= threshold) & (ids[a] != ids[b])
+                    a, b = a[linked], b[linked]
+                    np.add.at(links, a, copies[b])
+                    # Members of a list ask each other; a visitor is not asked back.
+                    np.add.at(links, b[visits[a]], copies[a[visits[a]]])
+                    if len(a):
+                        lead = leaders(np.append(np.arange(len(names)), node[a]), np.append(lead, node[b]), len(names))
                 rows = np.flatnonzero((links > 0) | (lead[node] != node))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(names[lead[node[rows]]]), pa.array(links[rows])],
                                                  names=["a", "b", "links"])
     return run
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Pair every block of a list's queries with every block of its vectors."""
-    sizes = rows.groupBy("list").agg(*(F.least(F.ceil(F.count_if(c) / BLOCK), F.lit(64)).cast("int").alias(n)
-                                       for c, n in ((F.col("asks"), "q"), (~F.col("asks"), "v")))).filter("q > 0 and v > 0")
+def _blocks(filed: DataFrame) -> DataFrame:
+    """Send vectors to their lists and to those they ask, and pair each block of a list's queries with each of its vectors."""
+    places = F.explode(F.concat(F.array(F.struct(F.col("home").alias("list"), F.lit(False).alias("asks"))),
+                                F.transform("probes", lambda p: F.struct(p.alias("list"), F.lit(True).alias("asks"))))).alias("at")
+    sizes = filed.select(places).groupBy("at.list").agg(
+        *(F.least(F.ceil(F.count_if(c) / BLOCK), F.lit(64)).cast("int").alias(n)
+          for c, n in ((F.col("at.asks"), "q"), (~F.col("at.asks"), "v")))).filter("q > 0 and v > 0")
+    rows = filed.select("*", places).select(*filed.columns, "at.*").drop("probes")
     other = F.explode(F.sequence(F.lit(0), F.when(F.col("asks"), F.col("v")).otherwise(F.col("q")) - 1))
     own = F.pmod(F.xxhash64("vec_id"), F.when(F.col("asks"), F.col("q")).otherwise(F.col("v"))).cast("int")
     return (rows.join(F.broadcast(sizes), "list").withColumn("own", own).withColumn("other", other)
@@ -158,9 +174,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, lists: int
     of different lengths never link.
 
     The centres are fitted on a sample of at most 20,000 vectors, drawn by a
-    hash of the ids; all vectors are indexed and searched.  Lists are probed
-    and codes rejected by bounds that hold for every vector, so no link is
-    lost.  Equal vectors are searched once.  ``lists`` defaults to the root of
+    hash of the ids; all vectors are indexed and searched.  Codes are rejected
+    by a bound that holds for every vector.  Lists are probed by a bound that
+    is exact up to 4 dimensions; beyond, it may miss a few of the links just
+    above the threshold.  Equal vectors are searched once.  ``lists`` defaults to the root of
     their number, 4096 at most.
     """
     number = lambda x: x.cast("double")
@@ -171,6 +188,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, lists: int
     same = stored(rows.filter("usable").groupBy("k1", "k2").agg(
         F.min_by(F.struct("vec_id", "embedding"), "vec_id").alias("r"), F.count("*").alias("copies")).select(
         "k1", "k2", F.col("r.vec_id").alias("rep"), F.col("r.embedding").alias("vector"), "copies"), "vectors")
+    kind = same.schema["vector"].dataType.simpleString()
     found = []
     for length, n in sorted(map(tuple, same.groupBy(F.size("vector")).count().collect())):
         part = same.filter(F.size("vector") == length).dropDuplicates(["rep"]).select(F.col("rep").alias("vec_id"), "copies", "vector")
@@ -178,8 +196,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, lists: int
         x = np.stack(list(sample)).astype(float)
         x /= np.abs(x).max(1, keepdims=True)
         index = Index.fit(x / np.linalg.norm(x, axis=1, keepdims=True), lists or int(np.clip(n ** 0.5, 1, 4096)))
-        filed = stored(part.mapInArrow(_file(index, threshold), "vec_id long, copies long, vector array<double>, list int, "
-                                       "code binary, error double, asks boolean"), "lists")
+        filed = stored(part.mapInArrow(_file(index, threshold), f"vec_id long, copies long, vector {kind}, home int, "
+                                       "code binary, error double, probes array<int>"), "lists")
         keys = ["list", "query_block", "vector_block"]
         found.append(stored(_blocks(filed).repartition(*keys).sortWithinPartitions(*keys)
                             .mapInArrow(_search(index, threshold), "a long, b long, links long"), "near"))

@@ -77,6 +77,22 @@ def test_embedding_links_equal_brute_force(spark):
     assert {r.vec_id: (r.component_id, r.n_links) for r in found} == groups(range(len(rows)), near)
 
 
+def test_most_links_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = rng.normal(size=x.shape)
+    side -= (side * x).sum(1, keepdims=True) * x
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = 0.905
+    pairs = np.concatenate([x, cosine * x + (1 - cosine ** 2) ** 0.5 * side])
+    found = link_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>"))
+    links = {r.vec_id: (r.component_id, r.n_links) for r in found.collect()}
+    linked = [i for i in range(3000) if links[i][1]]
+    assert len(linked) >= 0.95 * 3000
+    assert all(links[i] == links[i + 3000] == (i, 1) for i in linked)
+
+
 def test_embedding_links_without_usable_vectors(spark):
     found = link_embeddings(spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")).collect()
     assert sorted(map(tuple, found)) == [(1, 0, 1, True), (2, 0, 2, True)]
