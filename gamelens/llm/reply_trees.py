@@ -57,8 +57,10 @@ def best_branches(nodes: DataFrame, branches: int | None = 1) -> DataFrame:
         leaves = leaves.filter(F.col("rank") <= branches)
     paths = leaves.select("tree", F.col("node").alias("leaf"), "rank", "node", "depth")
     for k, step in enumerate(ladder[:-1]):
-        above = paths.join(step.filter("up is not null").select("tree", "node", "up"), ["tree", "node"])
-        paths = paths.union(above.select("tree", "leaf", "rank", "up", F.col("depth") - 2 ** k))
+        here = F.struct("node", "depth")
+        above = F.struct(F.col("up").alias("node"), (F.col("depth") - 2 ** k).alias("depth"))
+        paths = paths.join(step.filter("up is not null").select("tree", "node", "up"), ["tree", "node"], "left").select(
+            "tree", "leaf", "rank", F.inline(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))))
     return paths
 
 
