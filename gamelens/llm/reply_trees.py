@@ -55,13 +55,17 @@ def best_branches(nodes: DataFrame, branches: int | None = 1) -> DataFrame:
     leaves = leaves.withColumn("rank", F.row_number().over(best))
     if branches is not None:
         leaves = leaves.filter(F.col("rank") <= branches)
-    paths = leaves.select("tree", F.col("node").alias("leaf"), "rank", "node", "depth")
-    for k, step in enumerate(ladder[:-1]):
+    leaves = stored(leaves.select("tree", F.col("node").alias("leaf"), "rank", "node", "depth"), "leaves")
+    paths = leaves.filter("depth = 1")
+    ends = leaves.filter(F.lit(False))
+    # From the longest step down, each path joining at the longest that it has room for.
+    for k, step in reversed(list(enumerate(ladder[:-1]))):
+        ends = ends.union(leaves.filter((F.col("depth") > 2 ** k) & (F.col("depth") <= 2 ** (k + 1))))
         here = F.struct("node", "depth")
         above = F.struct(F.col("up").alias("node"), (F.col("depth") - 2 ** k).alias("depth"))
-        paths = paths.join(step.filter("up is not null").select("tree", "node", "up"), ["tree", "node"], "left").select(
+        ends = ends.join(step.filter("up is not null").select("tree", "node", "up"), ["tree", "node"], "left").select(
             "tree", "leaf", "rank", F.inline(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))))
-    return paths
+    return paths.union(ends)
 
 
 def format_paths(turns: DataFrame) -> DataFrame:
