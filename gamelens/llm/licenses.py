@@ -1,9 +1,10 @@
 """Licence notices in documents: a trained classifier of paragraphs, checked against templates.
 
 A multinomial logistic regression on word pairs, made sparse by an L1 penalty,
-names the licence family of a paragraph or calls it unknown.  A prediction
-counts if the paragraph also shares enough word pairs with that family's
-templates.
+names the licence family of a stretch of text or calls it unknown.  Stretches
+are sentences, or overlapping parts of long ones, so that a notice is found
+whatever else its paragraph says.  A prediction counts if the stretch also
+shares enough word pairs with that family's templates.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ TEMPLATES = {
     "CC0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
             "Released under CC0 1.0 into the public domain."],
     "proprietary": ["All rights reserved. No part of this publication may be reproduced without prior written permission.",
-                    "Copyright by the publisher. All rights reserved."],
+                    "Copyright by the publisher. All rights reserved.", "All rights reserved."],
 }
 UNKNOWN = "unknown"
 # Paragraphs that speak of licences, permission or rights but grant none.
@@ -64,7 +65,10 @@ OTHER = ["The driver had lost his license the year before and was fined for it."
          "The film was released in May and the work is now in its second version.",
          "All of the people in the room were reserved and said little.",
          "You can use the terms of the equation to find the value of the variable."]
-LEAST_SHARED = 0.6  # of a paragraph's or a template's word pairs
+LEAST_SHARED = 0.6  # of a stretch's or a template's word pairs
+SENTENCE = r"(?<=[.!?])\s+(?=[^\p{Ll}\p{N}\s])"  # the gap between two sentences
+STEP = 16           # words from one stretch of a long sentence to the next; each has twice as many
+BITS, SLOTS = 6, 10  # of the counters, one per template, that share a 64-bit number
 
 
 def _pairs(words: Column) -> Column:
@@ -74,21 +78,23 @@ def _pairs(words: Column) -> Column:
 
 def _examples(spark: SparkSession) -> DataFrame:
     """The templates and other paragraphs, whole and with words left out at either end."""
-    rows = [{"family": k, "text": t} for k, v in (*TEMPLATES.items(), (UNKNOWN, OTHER)) for t in v]
-    read = F.from_json(F.lit(json.dumps(rows)), "array<struct<family:string,text:string>>")
+    rows = [{"template": i, "family": k, "text": t}
+            for i, (k, t) in enumerate((k, t) for k, v in (*TEMPLATES.items(), (UNKNOWN, OTHER)) for t in v)]
+    read = F.from_json(F.lit(json.dumps(rows)), "array<struct<template:int,family:string,text:string>>")
     words = spark.range(1).select(F.inline(read)).withColumn("words", word_array("text"))
     cut = F.explode(F.expr("transform(sequence(0, 3), i -> named_struct('first', i div 2, 'last', i % 2))"))
     return (words.withColumn("cut", cut).withColumn("part", F.col("cut.first") * 2 + F.col("cut.last"))
             .withColumn("words", F.slice("words", F.col("cut.first") + 1, F.size("words") - F.col("cut.first") - F.col("cut.last")))
-            .select("family", "part", "words", _pairs(F.col("words")).alias("pairs")))
+            .select("template", "family", "part", "words", _pairs(F.col("words")).alias("pairs")))
 
 
-def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float], float]:
-    """``(weights, families, intercepts, least)``.
+def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float], float, list[tuple[str, int]]]:
+    """``(weights, families, intercepts, least, templates)``.
 
     ``weights`` has one row per word pair that any family weighs: ``pair``, its
-    weight ``w`` for every family, and ``known``, 1 where the family's templates
-    hold it.  ``least`` is the lowest probability at which no other paragraph of
+    weight ``w`` for every family, ``known``, 1 where the family's templates
+    hold it, and ``held``, numbers that count 1 for each single template with
+    it.  ``templates`` has each one's family and number of pairs.  ``least`` is the lowest probability at which no other paragraph of
     the part held back for calibration passes for a licence.
     """
     examples = _examples(spark).withColumn("terms", F.transform("pairs", lambda p: p.cast("string"))).persist()
@@ -98,43 +104,65 @@ def train(spark: SparkSession) -> tuple[DataFrame, list[str], list[float], float
     ready = vectors.transform(labelled)
     model = LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=60, family="multinomial",
                                standardization=False).fit(ready.filter("part < 3"))
-    held = model.transform(ready.filter("part = 3")).select("family", "probability").collect()
-    least = max([0.5, *(max(r.probability[:-1]) for r in held if r.family == UNKNOWN)])
+    others = model.transform(ready.filter("part = 3")).select("family", "probability").collect()
+    least = max([0.5, *(max(r.probability[:-1]) for r in others if r.family == UNKNOWN)])
     weights = model.coefficientMatrix.toArray().T
     known = {k: {p for r in examples.filter(F.col("family") == k).select("pairs").collect() for p in r.pairs} for k in TEMPLATES}
-    rows = [{"pair": int(t), "w": w.tolist(), "known": [int(int(t) in known.get(k, ())) for k in families]}
+    whole = [(r.family, set(r.pairs)) for r in examples.filter((F.col("family") != UNKNOWN) & (F.col("part") == 0))
+             .orderBy("template").select("family", "pairs").collect()]
+    held = lambda pair: [sum(1 << BITS * i for i, (_, pairs) in enumerate(whole[at:at + SLOTS]) if pair in pairs)
+                         for at in range(0, len(whole), SLOTS)]
+    rows = [{"pair": int(t), "w": w.tolist(), "known": [int(int(t) in known.get(k, ())) for k in families], "held": held(int(t))}
             for t, w in zip(vectors.vocabulary, weights)]
     examples.unpersist()
     table = spark.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(rows)), "array<struct<pair:bigint,w:array<double>,known:array<int>>>")))
-    return table, families, model.interceptVector.toArray().tolist(), float(least)
+        F.lit(json.dumps(rows)), "array<struct<pair:bigint,w:array<double>,known:array<int>,held:array<bigint>>>")))
+    return table, families, model.interceptVector.toArray().tolist(), float(least), [(k, len(pairs)) for k, pairs in whole]
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
     """Paragraphs of documents (doc_id, text) that announce a licence.
 
-    One row per paragraph: ``doc_id``, ``paragraph`` (its number from 0; a
-    paragraph ends at a line break), ``family``, ``probability`` and ``shared``,
-    the part of its word pairs that the family's templates hold.  Paragraphs of
-    the unknown class are left out, as are null and empty texts.
+    One row per paragraph and licence family: ``doc_id``, ``paragraph`` (its
+    number from 0; a paragraph ends at a line break), ``family``,
+    ``probability`` and ``shared``, both of the paragraph's most probable
+    stretch.  ``shared`` is the part of the stretch's word pairs that the
+    family's templates hold, or the part of one template's pairs that the
+    stretch holds, if that is more.  Paragraphs of the unknown class are left
+    out, as are null and empty texts.
 
-    A paragraph without any weighed word pair is unknown by the intercepts
+    A stretch without any weighed word pair is unknown by the intercepts
     alone, so only matching pairs leave the scan.
     """
-    table, families, intercepts, least = train(docs.sparkSession)
-    n = range(len(families))
-    table = table.select("pair", *(F.col("w")[i].alias(f"w{i}") for i in n), *(F.col("known")[i].alias(f"k{i}") for i in n))
+    table, families, intercepts, least, templates = train(docs.sparkSession)
+    n, m = range(len(families)), range(-(-len(templates) // SLOTS))
+    table = table.select("pair", *(F.col("w")[i].alias(f"w{i}") for i in n), *(F.col("known")[i].alias(f"k{i}") for i in n),
+                         *(F.col("held")[i].alias(f"h{i}") for i in m))
     words = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-             .select("doc_id", "paragraph", word_array("line").alias("words")))
-    pairs = words.select("doc_id", "paragraph", F.size("words").alias("n"), F.explode(_pairs(F.col("words"))).alias("pair"))
-    sums = (pairs.join(F.broadcast(table), "pair").dropDuplicates(["doc_id", "paragraph", "pair"])
-            .groupBy("doc_id", "paragraph", "n")
-            .agg(*(F.sum(f"w{i}").alias(f"w{i}") for i in n), *(F.sum(f"k{i}").alias(f"k{i}") for i in n)))
+             .select("doc_id", "paragraph", F.posexplode(F.split("line", SENTENCE)).alias("sentence", "line"))
+             .select("doc_id", "paragraph", "sentence", word_array("line").alias("words")))
+    pairs = words.select("doc_id", "paragraph", "sentence", F.size("words").alias("size"),
+                         F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
+    step = F.floor(F.col("at") / STEP)
+    last = F.greatest(F.ceil(F.col("size") / STEP) - 2, F.lit(0))
+    key = ["doc_id", "paragraph", "sentence", "stretch", "n"]
+    sums = (pairs.join(F.broadcast(table), "pair")
+            .withColumn("stretch", F.explode(F.sequence(F.greatest(step - 1, F.lit(0)), F.least(step, last))))
+            .withColumn("n", F.least(F.col("size") - F.col("stretch") * STEP, F.lit(2 * STEP)))
+            .dropDuplicates([*key, "pair"]).groupBy(*key)
+            .agg(*(F.sum(f"{c}{i}").alias(f"{c}{i}") for c, r in (("w", n), ("k", n), ("h", m)) for i in r)))
     logits = [F.col(f"w{i}") + intercepts[i] for i in n]
     top = F.greatest(*logits)
     total = sum((F.exp(x - top) for x in logits[1:]), F.exp(logits[0] - top))
-    best = F.greatest(*(F.struct(x.alias("logit"), F.lit(k).alias("family"), F.col(f"k{i}").alias("known"))
+
+    def shared(i: int, family: str) -> Column:
+        held = (F.shiftright(f"h{j // SLOTS}", j % SLOTS * BITS).bitwiseAND(F.lit((1 << BITS) - 1)) / size
+                for j, (k, size) in enumerate(templates) if k == family)
+        return F.greatest(F.col(f"k{i}") / F.col("n"), *held)
+
+    best = F.greatest(*(F.struct(x.alias("logit"), F.lit(k).alias("family"), shared(i, k).alias("shared"))
                         for i, (k, x) in enumerate(zip(families, logits)) if k != UNKNOWN))
-    return (sums.select("doc_id", "paragraph", "n", best.alias("best"), (F.exp(F.col("best.logit") - top) / total).alias("probability"))
-            .select("doc_id", "paragraph", "best.family", "probability", (F.col("best.known") / F.col("n")).alias("shared"))
-            .filter((F.col("probability") > least) & (F.col("shared") >= LEAST_SHARED)))
+    found = (sums.select("doc_id", "paragraph", best.alias("best"), (F.exp(F.col("best.logit") - top) / total).alias("probability"))
+             .filter((F.col("probability") > least) & (F.col("best.shared") >= LEAST_SHARED)))
+    return (found.groupBy("doc_id", "paragraph", "best.family").agg(F.max(F.struct("probability", "best.shared")).alias("best"))
+            .select("doc_id", "paragraph", "family", "best.*"))

@@ -80,6 +80,24 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(0, 1, "MIT"), (1, 0, "Apache-2.0"), (2, 0, "GPL"), (7, 1, "CC-BY-NC")}
 
 
+def test_licence_notices_among_other_words(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
+           "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+           "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and "
+           "this permission notice shall be included in all copies or substantial portions of the Software.")
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+              "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+              "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+              "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.")
+    # The name is made up for the test.
+    short = "Copyright (c) 2021 Jane Doe. Licensed under the MIT license. See the LICENSE file for details."
+    texts = [mit, apache, short, f"{prose(1, 90)} {mit} {prose(2, 90)}", f"{short} {apache}", "Released under the old name, the album sold well."]
+    found = license_notices(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [
+        (0, "MIT"), (1, "Apache-2.0"), (2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (4, "MIT")]
+
+
 def test_targets_share_by_weight_and_stop_at_three_times_the_size(spark):
     sizes = {"b": 10, "a": 1000, "é": 500, None: 0, "c": 40}
     found = mixture.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
