@@ -21,9 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    copies = jaccard_join.near_copies(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(stored(copies, "copies")), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, one with the smallest id, of each group of near copies."""
+    return jaccard_join.without_near_copies(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

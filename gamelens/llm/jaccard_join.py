@@ -66,10 +66,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 sums = [np.zeros(0, np.int64)] * 2
             flat = pa.array(np.ascontiguousarray(sketch.T).view(np.int32).ravel())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, end - first).take(pa.array(doc[starts])), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1, dtype=np.int32) * SKETCH), flat)],
-                names=["doc_id", "k1", "k2", "sketch"])
+            own = [batch.column(c).slice(first, end - first) for c in ("doc_id", "t")]
+            # A text without words has no sketch and equals only its own repeats.
+            keys = [c.fill_null(0).to_numpy().copy() for c in own]
+            for k, total in zip(keys, sums):
+                k[doc[starts]] = total
+            upto = np.searchsorted(doc[starts], np.arange(end - first + 1)).astype(np.int32) * SKETCH
+            yield pa.RecordBatch.from_arrays([*own, *map(pa.array, keys), pa.ListArray.from_arrays(pa.array(upto, pa.int32()), flat)],
+                                             names=["doc_id", "t", "k1", "k2", "sketch"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +83,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, keys):
         starts = group_starts(table, keys)
         end = np.repeat(np.append(starts[1:], table.num_rows), np.diff(np.append(starts, table.num_rows)))
-        ids = table.column("doc_id").to_numpy()
+        ids = table.column("node").to_numpy()
         sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH)
         a, b, rows = [], [], np.arange(len(ids))
         for step in range(1, int((end - rows).max())):
@@ -99,9 +103,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc, h = shingles(words)
             upto = np.searchsorted(doc, np.arange(end - first + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(first, end - first) for c in ("doc_id", "copies", "candidate")),
+                [*(batch.column(c).slice(first, end - first) for c in ("node", "copies", "candidate")),
                  pa.ListArray.from_arrays(pa.array(upto), pa.array(h.view(np.int64)))],
-                names=["doc_id", "copies", "candidate", "shingles"])
+                names=["node", "copies", "candidate", "shingles"])
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -128,7 +132,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.append(group_starts(table, keys), table.num_rows)
         for i, j in zip(starts[:-1], starts[1:]):
             t = table.slice(i, j - i)
-            ids, copies, block = (t.column(c).to_numpy() for c in ("doc_id", "copies", "block"))
+            ids, copies, block = (t.column(c).to_numpy() for c in ("node", "copies", "block"))
             sets = [s.values.to_numpy() for s in t.column("shingles")]
             size = np.array([len(s) for s in sets])
             shared = overlaps(sets)
@@ -141,63 +145,81 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["a", "links", "b"])
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """Add each document's group of near copies: ``class_id``, ``n_links`` and ``kept``.
-
-    Two documents link when their sets of five-word shingles have a Jaccard
-    similarity of 0.8 or more; words are lower-case runs of letters, digits and
-    underscores.  ``class_id`` is the smallest ``doc_id`` reachable over links,
-    ``n_links`` counts the other documents linked directly (each copy counts),
-    and ``kept`` marks the one document of each class that stays.  A null text
-    or one without words links with nothing.  Of rows that share the smallest
-    ``doc_id`` of a class all are marked as kept.  Other columns are left out.
+def _classes(docs: DataFrame) -> DataFrame:
+    """``near_copies`` with ``t``, the hash of each row's text.
 
-    Documents with equal shingle sets are reduced to one representative first,
-    so copies cost one row each however many there are.
+    A class of equal shingle sets is known by the number of its first row, its
+    ``node``, since ids can be shared by different texts.
     """
-    texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInArrow(_sketches, "doc_id long, k1 long, k2 long, sketch array<int>"), "sketches")
-    same = sketches.groupBy("k1", "k2").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
-    same = stored(same, "classes")
-
-    paths = sketches.join(same, ["k1", "k2"]).filter("doc_id = rep").dropDuplicates(["doc_id"]).select(
-        "doc_id", F.posexplode(F.slice("sketch", 1, RUNS)).alias("run", "value"), "sketch")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("t"))
+    sketches = stored(texts.mapInArrow(_sketches, "doc_id long, t long, k1 long, k2 long, sketch array<int>")
+                      .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    same = sketches.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "row", "t")).alias("r"), F.count("*").alias("copies"))
+    same = stored(same.select("k1", "k2", "r.doc_id", F.col("r.row").alias("node"), "r.t", "copies"), "classes")
+
+    sketch = sketches.select(F.col("row").alias("node"), "sketch")
+    paths = sketch.join(same.select("node"), "node").select(
+        "node", F.posexplode(F.slice("sketch", 1, RUNS)).alias("run", "value"), "sketch")
     steps = [F.col("sketch")[F.col("run") + RUNS * i] for i in range(DEPTH)]
-    paths = paths.select("doc_id", F.xxhash64("run", steps[0]).alias("path"), F.array(*steps[1:]).alias("next"))
+    paths = paths.select("node", F.xxhash64("run", steps[0]).alias("path"), F.array(*steps[1:]).alias("next"))
     found = []
     for depth in range(DEPTH):
         sizes = paths.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
         paths = stored(paths.join(sizes, "path"), "paths")
         last = depth == DEPTH - 1
-        found.append(paths.select("doc_id", "path") if last else paths.filter(F.col("n") <= SMALL).select("doc_id", "path"))
+        found.append(paths.select("node", "path") if last else paths.filter(F.col("n") <= SMALL).select("node", "path"))
         if not last:
             paths = paths.filter(F.col("n") > SMALL).select(
-                "doc_id", F.xxhash64("path", F.col("next")[depth]).alias("path"), "next")
+                "node", F.xxhash64("path", F.col("next")[depth]).alias("path"), "next")
     groups = found[0]
     for more in found[1:]:
         groups = groups.union(more)
-    order = ["path", "first", "second", "doc_id"]
-    pairs = block_pairs(groups, ["path"], SMALL, "doc_id").join(
-        sketches.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    order = ["path", "first", "second", "node"]
+    pairs = block_pairs(groups, ["path"], SMALL, "node").join(sketch, "node")
     candidates = connected(pairs.repartition(*order[:3]).sortWithinPartitions(*order)
-                           .select("doc_id", *order[:3], "sketch").mapInArrow(_alike, "a long, b long"))
-
-    members = candidates.join(same, F.col("node") == F.col("rep")).select(
-        F.col("node").alias("doc_id"), "copies", F.col("component").alias("candidate"))
-    members = stored(members.dropDuplicates(["doc_id"]), "members")
-    sets = stored(texts.join(broadcast_if_small(members), "doc_id").dropDuplicates(["doc_id"])
-                  .mapInArrow(_sets, "doc_id long, copies long, candidate long, shingles array<long>"), "sets")
-    order = ["candidate", "first", "second", "doc_id"]
-    dealt = block_pairs(sets.select("doc_id", "copies", "candidate"), ["candidate"], SMALL, "doc_id").join(
-        sets.select("doc_id", "shingles"), "doc_id")
+                           .select("node", *order[:3], "sketch").mapInArrow(_alike, "a long, b long"))
+
+    members = stored(candidates.join(same, "node").select(
+        "doc_id", "t", "node", "copies", F.col("component").alias("candidate")), "members")
+    sets = stored(texts.join(broadcast_if_small(members), ["doc_id", "t"]).dropDuplicates(["node"])
+                  .mapInArrow(_sets, "node long, copies long, candidate long, shingles array<long>"), "sets")
+    order = ["candidate", "first", "second", "node"]
+    dealt = block_pairs(sets.select("node", "copies", "candidate"), ["candidate"], SMALL, "node").join(
+        sets.select("node", "shingles"), "node")
     links = stored(dealt.repartition(*order[:3]).sortWithinPartitions(*order)
                    .mapInArrow(_links, "a long, links long, b long"), "near")
-    counts = links.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
-    classes = connected(links.select("a", "b")).withColumnRenamed("node", "rep")
-    same = same.join(counts, "rep", "left").join(classes, "rep", "left").select(
-        "k1", "k2", F.coalesce("component", "rep").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    grouped = sketches.select("doc_id", "k1", "k2").join(same, ["k1", "k2"]).select("doc_id", "class_id", "n_links")
-    alone = docs.select("doc_id").join(sketches.select("doc_id"), "doc_id", "left_anti").select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return grouped.union(alone).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    linked = connected(links.select("a", "b"))
+    tops = (linked.join(same.select("node", "doc_id"), "node").groupBy("component")
+            .agg(F.min(F.struct("doc_id", "node")).alias("top")))
+    same = (same.join(counts, "node", "left").join(linked, "node", "left").join(broadcast_if_small(tops), "component", "left")
+            .select("k1", "k2", F.coalesce("top.doc_id", "doc_id").alias("class_id"), F.coalesce("top.node", "node").alias("keeper"),
+                    (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    return sketches.select("doc_id", "t", "row", "k1", "k2").join(same, ["k1", "k2"]).select(
+        "doc_id", "t", "class_id", "n_links", (F.col("row") == F.col("keeper")).alias("kept"))
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """Add each document's group of near copies: ``class_id``, ``n_links`` and ``kept``.
+
+    Two documents link when their sets of five-word shingles have a Jaccard
+    similarity of 0.8 or more; words are lower-case runs of letters, digits and
+    underscores.  ``class_id`` is the smallest ``doc_id`` reachable over links,
+    ``n_links`` counts the other rows linked directly (each copy counts), and
+    ``kept`` marks the one row of each class that stays.  A null text or one
+    without words links only with repeats of its row.  Different texts that
+    share a ``doc_id`` are told apart.  Other columns are left out.
+
+    Documents with equal shingle sets are reduced to one representative first,
+    so copies cost one row each however many there are.
+    """
+    return _classes(docs).drop("t")
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with exactly one row of each class of near copies; all columns stay as they are."""
+    rows = _classes(docs).groupBy("doc_id", "t").agg(F.count("*").alias("_rows"), F.count_if("kept").alias("_kept"))
+    changed = broadcast_if_small(stored(rows.filter("_rows > 1 or _kept = 0").select("doc_id", "t", "_kept"), "copies"))
+    keyed = docs.withColumn("t", F.xxhash64("text"))
+    once = keyed.join(changed.filter("_kept > 0"), ["doc_id", "t"], "left_semi").dropDuplicates(["doc_id", "t"])
+    return keyed.join(changed, ["doc_id", "t"], "left_anti").union(once).select(*docs.columns)

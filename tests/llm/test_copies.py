@@ -11,7 +11,7 @@ import pytest
 from gamelens.llm.decontamination import contaminated
 from gamelens.llm.embedding_links import link_embeddings
 from gamelens.llm.graphs import connected, leaders
-from gamelens.llm.jaccard_join import near_copies, overlaps
+from gamelens.llm.jaccard_join import near_copies, overlaps, without_near_copies
 from tests.llm.helpers import DOCS, documents, prose, shingle_set
 
 
@@ -49,6 +49,16 @@ def test_near_copies_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_repeated_rows_and_shared_ids(spark):
+    a, b, c = (prose(i, 100) for i in (1, 2, 3))
+    rows = [(1, a), (1, a), (1, a), (2, replaced(a, [50])), (3, b), (3, c), (4, replaced(c, [9])), (5, b), (6, None), (6, None), (6, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, near_copies(docs).select("doc_id", "class_id", "n_links").collect()))
+    assert found == [(1, 1, 4)] * 3 + [(2, 1, 4), (3, 3, 1), (3, 3, 1), (4, 3, 1), (5, 3, 1), (6, 1, 4), (6, 6, 1), (6, 6, 1)]
+    kept = [tuple(r) for r in without_near_copies(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, a), (3, b), (3, c), (6, None)}
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
