@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.llm.toxicity import held_out
 from gamelens.llm.words import Words, chunks, mix
 
-SAMPLE = 400      # labelled documents the model is fitted on
+SAMPLE = 100      # labelled documents of each language the model is fitted on
 BITS = 15         # hash slots per kind of feature, as a power of 2
 CHAIN = 64        # words of a chain; longer texts are cut into several
 UNDETERMINED = "und"
@@ -151,11 +151,12 @@ def _predict(model: Model) -> Callable:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit on at most ``sample`` documents with a language, drawn by a hash of their ids."""
+    """Fit on at most ``sample`` documents of each language, drawn by a hash of their ids."""
     rows = (docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull()
                                                           & ~held_out(F.col("doc_id"), 3, 1)))
-    chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    found = rows.join(F.broadcast(chosen), "doc_id").select("text", "lang").toPandas()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = rows.select("doc_id", "lang").distinct().withColumn("turn", turn).filter(F.col("turn") <= sample).drop("turn")
+    found = rows.join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang").toPandas()
     return fit(list(found["text"]), list(found["lang"]))
 
 

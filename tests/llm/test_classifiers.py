@@ -23,6 +23,14 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_id.languages(documents(spark, ["some text"])).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    parts = {"aa": "ka ki ko ku ma".split(), "bb": "lör ün äst ich en".split(), "cc": "ção que mente los as".split()}
+    langs = {i: "cc" if i % 1000 == 7 else "ab"[i % 2] * 2 for i in range(3000)}
+    docs = documents(spark, [prose(i, 40, parts[k]) for i, k in langs.items()], langs=langs)
+    found = {r.doc_id: r.lang_pred for r in language_id.languages(docs).collect()}
+    assert found == langs
+
+
 def test_code_switched_text():
     a, b = "ka ki ko ku ma".split(), "lör ün äst ich en".split()
     model = language_id.fit([prose(i, 80, (a, b)[i % 2]) for i in range(60)], ["aa", "bb"] * 30)
