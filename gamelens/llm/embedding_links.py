@@ -23,7 +23,8 @@ THRESHOLD = 0.9
 SAMPLE = 20_000  # vectors that the centres are fitted on
 BLOCK = 1024     # vectors or queries of a list handled together
 PAIRS = 1 << 16  # pairs compared at once
-SPREAD = 2.0     # how far lists are probed, see Index.probes
+FOUND = 0.99     # of the lists that hold links of a vector: the part to be probed
+LEAST_SEEN = 500  # such lists that the sample must show, see Index.step
 
 
 def kmeans(x: np.ndarray, k: int, rounds: int = 12, seed: int = 3) -> np.ndarray:
@@ -64,20 +65,36 @@ class Index:
             rest[:, c] -= k[code[:, i]]
         return near, code.astype(np.uint8), np.linalg.norm(rest, axis=1)
 
-    def probes(self, x: np.ndarray, near: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(row, list)``: the lists, from the row's own upwards, likely to hold vectors within ``reach`` of it.
-
-        Such a vector lies nearer to its own centre than to the row's, so the
-        way to it crosses the plane halfway between the two.  Of a step in some
-        direction in ``d`` dimensions, ``1 / sqrt(d)`` goes towards the plane on
-        average; ``SPREAD`` times that is searched, or the whole step if less.
-        """
+    def ways(self, x: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Of each row and list: how far the row is from the plane halfway between its own centre and the list's."""
         square = (self.coarse ** 2).sum(1)
         far = square - 2 * x @ self.coarse.T
         apart = np.sqrt(np.maximum(square[near][:, None] + square - 2 * self.coarse[near] @ self.coarse.T, 0))
-        step = reach * min(1.0, SPREAD / x.shape[1] ** 0.5)
-        close = far - far[np.arange(len(x)), near][:, None] <= 2 * step * apart + 1e-6
-        return np.nonzero(close & (np.arange(len(self.coarse)) >= near[:, None]))
+        return (far - far[np.arange(len(x)), near][:, None]) / np.maximum(2 * apart, 1e-12)
+
+    def step(self, x: np.ndarray, threshold: float) -> float:
+        """How far to probe for links of ``threshold``, judged by all links among the rows of ``x``.
+
+        A linked vector of another list lies beyond the plane between the two
+        centres, so the length of the difference, the reach, is always enough.
+        Most links cross the plane much nearer, depending on how many directions
+        the vectors vary in.  With too few links to tell, it is the whole reach.
+        """
+        near = np.argmax(x @ self.coarse.T - (self.coarse ** 2).sum(1) / 2, 1)
+        order = np.argsort(near, kind="stable")
+        lists, starts = np.unique(near[order], return_index=True)
+        others, seen = x[order].T, []
+        for at in range(0, len(x), 256):
+            part, own = x[at:at + 256], near[at:at + 256]
+            linked = np.logical_or.reduceat(part @ others >= threshold, starts, axis=1) & (lists > own[:, None])
+            seen.append(self.ways(part, own)[:, lists][linked])
+        seen = np.concatenate(seen)
+        reach = (2 - 2 * threshold) ** 0.5
+        return min(reach, float(np.quantile(seen, FOUND))) if len(seen) >= LEAST_SEEN else reach
+
+    def probes(self, x: np.ndarray, near: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray]:
+        """``(row, list)``: the lists, from the row's own upwards, whose side begins within ``step`` of it."""
+        return np.nonzero((self.ways(x, near) <= step + 1e-6) & (np.arange(len(self.coarse)) >= near[:, None]))
 
     def similarity(self, x: np.ndarray, lists: int, code: np.ndarray) -> np.ndarray:
         """Inner products of the rows of ``x`` with coded vectors of one list, from lookup tables."""
@@ -93,16 +110,14 @@ def _unit(vectors: pa.Array, rows: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _file(index: Index, threshold: float) -> Callable:
-    reach = (2 - 2 * threshold) ** 0.5
-
+def _file(index: Index, step: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
                 x = _unit(batch.column("vector"), batch.num_rows)
                 near, code, error = index.encode(x)
-                row, lists = index.probes(x, near, reach)
+                row, lists = index.probes(x, near, step)
                 ends = np.searchsorted(row, np.arange(len(x) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(near.astype(np.int32)), pa.array([c.tobytes() for c in code]), pa.array(error),
@@ -175,10 +190,11 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, lists: int
 
     The centres are fitted on a sample of at most 20,000 vectors, drawn by a
     hash of the ids; all vectors are indexed and searched.  Codes are rejected
-    by a bound that holds for every vector.  Lists are probed by a bound that
-    is exact up to 4 dimensions; beyond, it may miss a few of the links just
-    above the threshold.  Equal vectors are searched once.  ``lists`` defaults to the root of
-    their number, 4096 at most.
+    by a bound that holds for every vector.  Lists are probed as far as 99% of
+    those with links in the sample need, so a few of the links just above the
+    threshold may be missed; if the sample shows few links, none are.  Equal
+    vectors are searched once.  ``lists`` defaults to the root of their number,
+    4096 at most.
     """
     number = lambda x: x.cast("double")
     usable = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(number(x)) < float("inf"))) \
@@ -195,8 +211,9 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, lists: int
         sample = part.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()["vector"]
         x = np.stack(list(sample)).astype(float)
         x /= np.abs(x).max(1, keepdims=True)
-        index = Index.fit(x / np.linalg.norm(x, axis=1, keepdims=True), lists or int(np.clip(n ** 0.5, 1, 4096)))
-        filed = stored(part.mapInArrow(_file(index, threshold), f"vec_id long, copies long, vector {kind}, home int, "
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        index = Index.fit(x, lists or int(np.clip(n ** 0.5, 1, 4096)))
+        filed = stored(part.mapInArrow(_file(index, index.step(x, threshold)), f"vec_id long, copies long, vector {kind}, home int, "
                                        "code binary, error double, probes array<int>"), "lists")
         keys = ["list", "query_block", "vector_block"]
         found.append(stored(_blocks(filed).repartition(*keys).sortWithinPartitions(*keys)

@@ -87,19 +87,26 @@ def test_embedding_links_equal_brute_force(spark):
     assert {r.vec_id: (r.component_id, r.n_links) for r in found} == groups(range(len(rows)), near)
 
 
-def test_most_links_just_above_the_threshold_are_found(spark):
+@pytest.mark.parametrize("directions", [16, 64])
+def test_most_links_just_above_the_threshold_are_found(spark, directions):
     rng = np.random.default_rng(2)
-    x = rng.normal(size=(3000, 64))
+    x = rng.normal(size=(3000, directions))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     side = rng.normal(size=x.shape)
     side -= (side * x).sum(1, keepdims=True) * x
     side /= np.linalg.norm(side, axis=1, keepdims=True)
     cosine = 0.905
     pairs = np.concatenate([x, cosine * x + (1 - cosine ** 2) ** 0.5 * side])
+    near = np.argwhere(np.triu(pairs @ pairs.T >= 0.9, 1))
+    pairs = pairs @ np.linalg.qr(rng.normal(size=(64, directions)))[0].T
     found = link_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>"))
     links = {r.vec_id: (r.component_id, r.n_links) for r in found.collect()}
-    linked = [i for i in range(3000) if links[i][1]]
-    assert len(linked) >= 0.95 * 3000
+    true = groups(range(6000), near.tolist())
+    assert sum(n for _, n in links.values()) >= 0.95 * 2 * len(near)
+    assert all(links[i][1] <= true[i][1] and links[i][0] >= true[i][0] for i in links)
+    alone = [i for i in range(3000) if true[i] == true[i + 3000] == (i, 1)]
+    linked = [i for i in alone if links[i][1]]
+    assert len(linked) >= 0.95 * len(alone) > 2000
     assert all(links[i] == links[i + 3000] == (i, 1) for i in linked)
 
 
