@@ -85,13 +85,20 @@ class Model:
     table: np.ndarray   # weights: one row per feature slot, one column per language
     change: np.ndarray  # weights of going from one language to another
 
-    def shares(self, words: Words) -> np.ndarray:
-        """Of each text: the part of its words in every language."""
-        out = np.zeros((words.n_docs, max(1, len(self.languages))))
+    def probabilities(self, words: Words) -> np.ndarray:
+        """Of each word: the probability of every language."""
+        out = np.zeros((len(words.doc), max(1, len(self.languages))))
         if len(words.doc) and self.languages:
             at, there = chains(words.doc)
             marginals, _ = forward_backward(evidence(words, self.table)[at], there, self.change)
-            np.add.at(out, words.doc[at[there]], marginals[there])
+            out[at[there]] = marginals[there]
+        return out
+
+    def shares(self, words: Words) -> np.ndarray:
+        """Of each text: the part of its words in every language."""
+        found = self.probabilities(words)
+        out = np.zeros((words.n_docs, found.shape[1]))
+        np.add.at(out, words.doc, found)
         return out / np.maximum(np.bincount(words.doc, minlength=words.n_docs), 1)[:, None]
 
 
@@ -150,6 +157,30 @@ def _predict(model: Model) -> Callable:
     return run
 
 
+def _spans(model: Model) -> Callable:
+    names = np.array([*model.languages, UNDETERMINED], object)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for first, end, words in chunks(texts):
+                lettered = np.array([bool(model.languages) and any(map(str.isalpha, t or "")) for t in texts[first:end]])
+                found = model.probabilities(words)
+                best = found.argmax(1)
+                begin = np.flatnonzero((np.diff(words.doc, prepend=-1) != 0) | (np.diff(best, prepend=-1) != 0))
+                if not len(begin):
+                    continue
+                last = np.append(begin[1:], len(best)) - 1
+                score = np.add.reduceat(found.max(1), begin) / (last - begin + 1)
+                doc, start = words.doc[begin], words.places[begin]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, end - first).take(pa.array(doc)), pa.array(start),
+                     pa.array(words.places[last] + words.lengths[last] - start),
+                     pa.array(names[best[begin]], pa.string()), pa.array(np.clip(score, 0, 1))],
+                    names=["doc_id", "start", "length", "language", "probability"]).filter(pa.array(lettered[doc]))
+    return run
+
+
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on at most ``sample`` documents of each language, drawn by a hash of their ids."""
     rows = (docs.select("doc_id", "text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull()
@@ -171,3 +202,15 @@ def languages(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     model = train(docs, sample)
     found = docs.select("doc_id", "text").mapInArrow(_predict(model), "doc_id long, lang_pred string, score double")
     return found.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def language_spans(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Label the words of documents (doc_id, text, lang): (doc_id, start, length, language, probability).
+
+    One row per longest run of words that are most probably in one language.
+    ``start`` (from 0) and ``length`` count characters of the text, and
+    ``probability`` is the mean over the words.  These are the predictions that
+    ``languages`` sums up per document.  Texts that are ``und`` there have no rows.
+    """
+    return docs.select("doc_id", "text").mapInArrow(
+        _spans(train(docs, sample)), "doc_id long, start long, length long, language string, probability double")

@@ -39,6 +39,7 @@ class Words:
 
     ``chars``: code points of all words, end to end; ``starts`` and ``lengths``:
     where each word lies in them; ``doc``: the index of each word's text;
+    ``places``: the position in that text at which each word begins;
     ``raw``: code points of the texts, each followed by a line break, with
     ``bounds`` giving where each text begins (and one last end).
     """
@@ -54,6 +55,7 @@ class Words:
         self.lengths = end - begin
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.doc = np.searchsorted(self.bounds, begin, "right") - 1
+        self.places = begin - self.bounds[self.doc]
         self.chars = lower[self.raw[inside]]
 
     @property

@@ -38,6 +38,16 @@ def test_code_switched_text():
     assert np.allclose(shares, [[0.75, 0.25]], atol=0.06)
 
 
+def test_spans_of_code_switched_text(spark):
+    a, b = "ka ki ko ku ma".split(), "lör ün äst ich en".split()
+    first, second = prose(98, 30, a), prose(99, 25, b)
+    texts = [prose(i, 80, (a, b)[i % 2]) for i in range(60)] + [f"😀 {first}, {second}.", None, "12 34", ""]
+    docs = documents(spark, texts, langs={i: ("aa", "bb")[i % 2] for i in range(60)})
+    found = [r for r in language_id.language_spans(docs).orderBy("doc_id", "start").collect() if r.doc_id >= 60]
+    assert [(r.doc_id, texts[60][r.start:r.start + r.length], r.language) for r in found] == [(60, first, "aa"), (60, second, "bb")]
+    assert all(0.9 < r.probability <= 1 for r in found)
+
+
 def test_quality(spark):
     texts = [prose(i, 120) if i % 3 else " ".join(w + "###" for w in prose(i, 120).upper().split()) for i in range(400)] + ODD
     labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(400)] + [(401, None, None), (999, 1, 1)], LABELS)
