@@ -130,7 +130,7 @@ def session_summary(ev: DataFrame) -> DataFrame:
     """One row per session (run_id, user_id, session_id) with bounds and contents.
 
     Sessions are aggregated first (map-side); the ordinal and the gap to the
-    previous session then come from an ordered scan over the session rows.
+    previous session then run over each player's sessions, day by day.
     """
     p = props({"session_duration_sec": "bigint", "currency": "string", "amount": "bigint"}, default=False)
     sink = named("economy_sink")
@@ -146,11 +146,9 @@ def session_summary(ev: DataFrame) -> DataFrame:
         F.sum(F.when(sink & (p["currency"] == "gold"), F.coalesce(p["amount"], F.lit(0))).otherwise(0))
          .alias("gold_spent"),
         F.bool_or(named("session_end")).alias("has_end"))
-    # Ordinal and gap per player come from a range-partitioned ordered scan over
-    # the session rows, so an account with very many sessions spans several tasks.
     micros = 1_000_000
     s = s.withColumn("_end_us", F.unix_micros("end_ts"))
-    scanned = ordered_scan(s, PLAYER, ["start_ts", "session_id"], prev_col="_end_us")
+    scanned = ordered_scan(s, PLAYER, ["start_ts", "session_id"], utc_date("start_ts"), prev_col="_end_us")
     return scanned.select(
         *PLAYER, "session_id", "start_ts", "end_ts",
         F.floor((F.unix_micros("end_ts") - F.unix_micros("start_ts")) / micros).cast("bigint").alias("duration_sec"),

@@ -253,8 +253,8 @@ def repeat_purchase(ev: DataFrame) -> DataFrame:
 def spend_tiers(ev: DataFrame, vip_levels: DataFrame) -> DataFrame:
     """Running spend, purchase number and earned VIP level for every purchase.
 
-    Purchases are numbered and summed per player with a range-partitioned
-    ordered scan, so one heavy spender does not become one task.
+    Purchases are numbered and summed per player and day, with totals carried
+    from earlier days, so one heavy spender does not become one task.
     ``vip_levels`` (vip_level, min_spend_usd) is a small parameter table; the
     tier is found with a range join on [min_spend, next min_spend), which
     matches exactly one level per purchase.
@@ -262,7 +262,7 @@ def spend_tiers(ev: DataFrame, vip_levels: DataFrame) -> DataFrame:
     buys = _purchases(ev).select(*PLAYER, "event_id", "event_timestamp", price().alias("price_usd"),
                                  F.col("vip_level").alias("logged_vip_level"),
                                  (price() * 100).cast("bigint").alias("_cents"))
-    scanned = ordered_scan(buys, PLAYER, ["event_timestamp", "event_id"], sum_col="_cents")
+    scanned = ordered_scan(buys, PLAYER, ["event_timestamp", "event_id"], utc_date(), sum_col="_cents")
     tiers = scanned.select("*", F.col("seq_n").cast("int").alias("purchase_number"),
                            (F.col("seq_sum").cast("decimal(20,0)") / 100).cast(MONEY).alias("running_spend"))
     nxt = Window.orderBy("min_spend_usd")

@@ -1,150 +1,85 @@
-"""Ordered per-key scans that stay balanced when one key holds a large share of rows.
+"""Running values per key that stay balanced when one key holds a large share of rows.
 
-A window ``partitionBy(key).orderBy(...)`` puts every row of a key into one
-task, so a single busy account can stall a whole job.  ``ordered_scan``
-instead range-partitions the rows by (key, order): a hot key spreads over
-many consecutive partitions.  Each partition computes its local running
-values with vectorised pandas, and also reports, for the first and last key
-it holds, that key's local totals.  Those boundary summaries (at most two per
-partition, so bounded by the partition count, not by the data) are combined
-with a window to give each partition the values carried in from earlier
-partitions, which are then added back with a broadcast join.
-
-Values produced for each row, in (keys, order) order:
-
-* ``seq_n``     -- 1-based position within the key;
-* ``seq_sum``   -- running sum of ``sum_col`` (integer) up to and including the row;
-* ``seq_prev``  -- ``prev_col`` (integer) of the previous row of the key, NULL first;
-* ``seq_since`` -- 1 + number of earlier rows since the last earlier row whose
-  ``reset_flag`` is true (or since the key's first row).
+A window over all rows of a key puts them into one task, so a single busy
+account can stall a whole job.  Here the rows of a key are cut into blocks that
+follow each other in its order, such as its UTC days.  Windows run within a
+block; what a row takes over from earlier blocks comes from a small table with
+one row per key and block.
 """
 
 from __future__ import annotations
 
-import sys
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from gamelens.sources.store import shared_dir
 
-# Executors run the pandas step; ship this module's functions by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# How a running value is made: over the rows of a block, over the totals of
+# blocks, and from both (what earlier blocks bring, what the own block has).
+_RULES = {
+    "sum": (F.sum, lambda old, new: F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))),
+    "max": (F.max, F.greatest),
+    "xor": (F.bit_xor, lambda old, new: F.coalesce(old, F.lit(0)).bitwiseXOR(F.coalesce(new, F.lit(0)))),
+}
 
-_LOCAL = [("_pid", T.IntegerType()), ("_kind", T.StringType()), ("_n", T.LongType()), ("_sum", T.LongType()),
-          ("_prev", T.LongType()), ("_since", T.LongType()), ("_flag_before", T.BooleanType()),
-          ("_cnt", T.LongType()), ("_tot", T.LongType()), ("_last", T.LongType()), ("_has_flag", T.BooleanType()),
-          ("_after", T.LongType())]
 
+def running(df: DataFrame, keys: list[str], block: Column, order: list[str],
+            values: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Add running values to each row, over the rows of its ``keys`` up to itself.
 
-def _local_pass(keys, sum_col, prev_col, flag_col, out_cols):
-    def run(batches):
-        pid = TaskContext.get().partitionId()
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        g = pdf.groupby(keys, sort=False, dropna=False)
-        n = g.cumcount().astype("int64") + 1
-        out = pdf.copy()
-        out["_pid"] = pid
-        out["_kind"] = "row"
-        out["_n"] = n
-        out["_sum"] = g[sum_col].cumsum().astype("int64") if sum_col else 0
-        out["_prev"] = g[prev_col].shift(1).astype("Int64") if prev_col else pd.array([None] * len(pdf), "Int64")
-        if flag_col:
-            flag = pdf[flag_col].fillna(False).astype(bool)
-            flagged_pos = n.where(flag)
-            before = flagged_pos.groupby([pdf[k] for k in keys], sort=False, dropna=False).shift(1)
-            last_before = before.groupby([pdf[k] for k in keys], sort=False, dropna=False).ffill()
-            out["_flag_before"] = last_before.notna()
-            out["_since"] = (n - last_before.fillna(0)).astype("int64")
+    ``values`` maps a new column to (how, column).  ``how`` is ``sum``, ``max``
+    or ``xor``, or ``previous`` for the value in the row before (null at the
+    first).  Rows are ordered by ``order``, ascending with nulls first; rows
+    that tie should be equal.  ``block`` must never fall along that order.
+    """
+    rows = df.withColumns({"_block": block, **{f"_v_{name}": c for name, (_, c) in values.items()}})
+    own = Window.partitionBy(*keys, "_block").orderBy(*order)
+    earlier = Window.partitionBy(*[f"_k_{k}" for k in keys]).orderBy("_k_block")
+    upto, before = own.rowsBetween(Window.unboundedPreceding, 0), earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals, carried, local, merged = [], {}, {"_first": F.row_number().over(own) == 1}, {}
+    for name, (how, _) in values.items():
+        v, c = f"_v_{name}", f"_c_{name}"
+        if how == "previous":
+            totals.append(F.max_by(v, F.struct(*order)).alias(c))
+            carried[c] = F.lag(c).over(earlier)
+            local[v] = F.lag(v).over(own)
+            merged[name] = F.when(F.col("_first"), F.col(c)).otherwise(F.col(v))
         else:
-            out["_flag_before"] = False
-            out["_since"] = n
-        for c in ("_cnt", "_tot", "_last", "_after"):
-            out[c] = pd.array([None] * len(pdf), "Int64")
-        out["_has_flag"] = pd.array([None] * len(pdf), "boolean")
-        yield out[out_cols]
-        # Boundary summaries: totals of the first and last key of this partition.
-        ends = pdf.iloc[[0, len(pdf) - 1]][keys].drop_duplicates()
-        rows = []
-        for _, kv in ends.iterrows():
-            mask = np.ones(len(pdf), dtype=bool)
-            for k in keys:
-                mask &= (pdf[k] == kv[k]).to_numpy() | (pdf[k].isna() & pd.isna(kv[k])).to_numpy()
-            part = pdf[mask]
-            cnt = len(part)
-            rec = {k: kv[k] for k in keys}
-            rec.update({"_pid": pid, "_kind": "summary", "_cnt": cnt,
-                        "_tot": int(part[sum_col].sum()) if sum_col else 0,
-                        "_last": (None if not prev_col or pd.isna(part[prev_col].iloc[-1])
-                                  else int(part[prev_col].iloc[-1]))})
-            if flag_col:
-                f = part[flag_col].fillna(False).astype(bool).to_numpy()
-                idx = np.flatnonzero(f)
-                rec["_has_flag"] = bool(len(idx))
-                rec["_after"] = int(cnt - (idx[-1] + 1)) if len(idx) else cnt
-            else:
-                rec["_has_flag"] = False
-                rec["_after"] = cnt
-            rows.append(rec)
-        summ = pd.DataFrame(rows)
-        for c in out_cols:
-            if c not in summ.columns:
-                summ[c] = None
-        yield summ[out_cols]
-    return run
+            over, merge = _RULES[how]
+            totals.append(over(v).alias(c))
+            carried[c] = over(c).over(before)
+            local[v] = over(v).over(upto)
+            merged[name] = merge(F.col(c), F.col(v))
+    blocks = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_block").alias("_k_block")).agg(*totals)
+    blocks = blocks.withColumns(carried)
+    same = reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(b)) for a, b in
+                                   [("_block", "_k_block"), *((k, f"_k_{k}") for k in keys)]])
+    return rows.withColumns(local).join(blocks, same).select(*df.columns, *[c.alias(name) for name, c in merged.items()])
+
+
+def ordered_scan(df: DataFrame, keys: list[str], order: list[str], block: Column, sum_col: str | None = None,
+                 prev_col: str | None = None, reset_flag: str | None = None) -> DataFrame:
+    """Number the rows of each key in order, with the usual running values.
 
+    * ``seq_n``     -- 1-based position within the key;
+    * ``seq_sum``   -- sum of ``sum_col`` up to and including the row;
+    * ``seq_prev``  -- ``prev_col`` of the previous row of the key, null first;
+    * ``seq_since`` -- 1 + number of earlier rows since the last earlier row
+      whose ``reset_flag`` is true (or since the key's first row).
 
-def ordered_scan(df: DataFrame, keys: list[str], order: list[str], sum_col: str | None = None,
-                 prev_col: str | None = None, reset_flag: str | None = None,
-                 partitions: int | None = None) -> DataFrame:
-    """Add ``seq_n``, ``seq_sum``, ``seq_prev`` and ``seq_since`` (see module doc)."""
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *keys, *order).sortWithinPartitions(*keys, *order)
-    # Summary rows leave data columns empty, so every output column is nullable.
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
-                          + [T.StructField(n, t) for n, t in _LOCAL])
-    out_cols = [f.name for f in schema.fields]
-    local = ranged.mapInPandas(_local_pass(keys, sum_col, prev_col, reset_flag, out_cols), schema)
-    # Materialise the local pass once in the shared checkpoint folder: both the
-    # summaries and the rows read it, so the range shuffle runs once, and a lost
-    # executor does not send the job back to the source.
-    shared_dir(spark)
-    local = local.checkpoint(eager=True)
-    summ = local.filter(F.col("_kind") == "summary").select(*keys, "_pid", "_cnt", "_tot", "_last", "_has_flag",
-                                                            "_after")
-    # Carry-in per (partition, key): combine the summaries of earlier partitions of the key.
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    cum_cnt_incl = F.sum("_cnt").over(Window.partitionBy(*keys).orderBy("_pid")
-                                      .rowsBetween(Window.unboundedPreceding, 0))
-    summ = summ.withColumn("_cum_incl", cum_cnt_incl)
-    last_flag_pid_cum = F.last(F.when(F.col("_has_flag"), F.col("_cum_incl") - F.col("_after")), True).over(w)
-    carry = summ.select(
-        *keys, "_pid",
-        F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("c_cnt"),
-        F.coalesce(F.sum("_tot").over(w), F.lit(0)).alias("c_tot"),
-        F.last("_last", True).over(w).alias("c_last"),
-        last_flag_pid_cum.alias("c_flag_at"))
-    # c_flag_at: number of the key's rows up to and including its last flagged row before this partition.
-    carry = carry.withColumn("c_since", F.col("c_cnt") - F.coalesce("c_flag_at", F.lit(0)))
-    carry = carry.filter(F.col("c_cnt") > 0)
-    rows = local.filter(F.col("_kind") == "row")
-    # At most two summary rows per partition, so the carry table is bounded by the partition count.
-    joined = rows.join(F.broadcast(carry), [*keys, "_pid"], "left")
-    c_cnt = F.coalesce("c_cnt", F.lit(0))
-    first_in_part = F.col("_n") == 1
-    out = joined.select(
-        *df.columns,
-        (F.col("_n") + c_cnt).alias("seq_n"),
-        (F.col("_sum") + F.coalesce("c_tot", F.lit(0))).alias("seq_sum"),
-        F.when(first_in_part, F.col("c_last")).otherwise(F.col("_prev")).alias("seq_prev"),
-        F.when(F.col("_flag_before"), F.col("_since"))
-         .otherwise(F.col("_since") + F.coalesce("c_since", F.lit(0))).alias("seq_since"))
-    return out
+    Only the columns asked for are added.  ``block`` is as in :func:`running`.
+    """
+    values = {"seq_n": ("sum", F.lit(1).cast("long"))}
+    if sum_col:
+        values["seq_sum"] = ("sum", F.col(sum_col))
+    if prev_col:
+        values["seq_prev"] = ("previous", F.col(prev_col))
+    if reset_flag:
+        values["_flag_before"] = ("previous", F.coalesce(reset_flag, F.lit(False)))
+    out = running(df, keys, block, order, values)
+    if not reset_flag:
+        return out
+    # The row after a flagged one starts anew; ties are ordered by their number from here on.
+    start = F.when(F.coalesce("_flag_before", F.lit(True)), F.col("seq_n"))
+    out = running(out, keys, block, [*order, "seq_n"], {"_start": ("max", start)})
+    return out.withColumn("seq_since", F.col("seq_n") - F.col("_start") + 1).drop("_flag_before", "_start")

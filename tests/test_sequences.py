@@ -1,4 +1,4 @@
-"""The range-partitioned ordered scan equals per-key windows, also with one hot key."""
+"""Running values cut into blocks equal per-key windows, also with one hot key."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gamelens.operators.sequences import ordered_scan
 
 
-@pytest.mark.parametrize("parts", [1, 3, 7, 16])
-def test_scan_matches_windows_with_hot_key(spark, parts):
+@pytest.mark.parametrize("width", [1000, 300, 130, 1])
+def test_scan_matches_windows_with_hot_key(spark, width):
     rnd = random.Random(7)
     rows = []
     for i in range(6000):
@@ -21,7 +21,7 @@ def test_scan_matches_windows_with_hot_key(spark, parts):
     # A few exact repeats and a key of one row.
     rows += rows[:5] + [("lonely", 1, "e_only", 3, True)]
     df = spark.createDataFrame(rows, "k string, ts int, eid string, v long, flag boolean")
-    out = ordered_scan(df, ["k"], ["ts", "eid"], sum_col="v", prev_col="v", reset_flag="flag", partitions=parts)
+    out = ordered_scan(df, ["k"], ["ts", "eid"], F.floor(F.col("ts") / width), sum_col="v", prev_col="v", reset_flag="flag")
     w = Window.partitionBy("k").orderBy("ts", "eid")
     ref = (df.withColumn("n", F.row_number().over(w))
              .withColumn("s", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
