@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.llm import (decontamination, embedding_links, jaccard_join, language_id, licenses, mixture, quality,
-                          token_shards, toxicity)
+                          token_shards, top_matches, toxicity)
 from gamelens.sources.tables import read_table
 
 
@@ -55,3 +55,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of each document."""
     return toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every 50th vector among all others, by inner product."""
+    return top_matches.top_matches(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
