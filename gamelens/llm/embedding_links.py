@@ -23,8 +23,8 @@ THRESHOLD = 0.9
 SAMPLE = 20_000  # vectors that the centres are fitted on
 BLOCK = 1024     # vectors or queries of a list handled together
 PAIRS = 1 << 16  # pairs compared at once
-FOUND = 0.99     # of the lists that hold links of a vector: the part to be probed
-LEAST_SEEN = 500  # such lists that the sample must show, see Index.step
+FOUND = 0.99     # of links at the threshold between two lists: the part that probing must reach
+MOVED = 4096     # sample vectors that this is judged by, see Index.step
 
 
 def kmeans(x: np.ndarray, k: int, rounds: int = 12, seed: int = 3) -> np.ndarray:
@@ -73,24 +73,30 @@ class Index:
         return (far - far[np.arange(len(x)), near][:, None]) / np.maximum(2 * apart, 1e-12)
 
     def step(self, x: np.ndarray, threshold: float) -> float:
-        """How far to probe for links of ``threshold``, judged by all links among the rows of ``x``.
+        """How far to probe for links of ``threshold``, judged by the rows of ``x``.
 
         A linked vector of another list lies beyond the plane between the two
         centres, so the length of the difference, the reach, is always enough.
         Most links cross the plane much nearer, depending on how many directions
-        the vectors vary in.  With too few links to tell, it is the whole reach.
+        the vectors vary in.  The step is what ``FOUND`` of the links between two
+        lists need: of those among the rows, and, as there may be few, of links
+        made by moving a row towards its nearest neighbour until their cosine is
+        ``threshold``, whichever need more.
         """
-        near = np.argmax(x @ self.coarse.T - (self.coarse ** 2).sum(1) / 2, 1)
-        order = np.argsort(near, kind="stable")
-        lists, starts = np.unique(near[order], return_index=True)
-        others, seen = x[order].T, []
-        for at in range(0, len(x), 256):
+        lists = lambda v: np.argmax(v @ self.coarse.T - (self.coarse ** 2).sum(1) / 2, 1)
+        near, true, made = lists(x), [], []
+        for at in range(0, min(len(x), MOVED), 256):
             part, own = x[at:at + 256], near[at:at + 256]
-            linked = np.logical_or.reduceat(part @ others >= threshold, starts, axis=1) & (lists > own[:, None])
-            seen.append(self.ways(part, own)[:, lists][linked])
-        seen = np.concatenate(seen)
-        reach = (2 - 2 * threshold) ** 0.5
-        return min(reach, float(np.quantile(seen, FOUND))) if len(seen) >= LEAST_SEEN else reach
+            cosine, ways = part @ x.T, self.ways(part, own)
+            row, other = np.nonzero((cosine >= threshold) & (near != own[:, None]))
+            true.append(ways[row, near[other]])
+            side = x[np.where(cosine > 1 - 1e-9, -2, cosine).argmax(1)]
+            side = side - (side * part).sum(1, keepdims=True) * part
+            side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-6)
+            home = lists(threshold * part + (1 - threshold ** 2) ** 0.5 * side)
+            made.append(ways[np.arange(len(part)), home][home != own])
+        needs = [np.quantile(n, FOUND) for n in map(np.concatenate, (true, made)) if len(n)]
+        return float(max(needs, default=(2 - 2 * threshold) ** 0.5))
 
     def probes(self, x: np.ndarray, near: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray]:
         """``(row, list)``: the lists, from the row's own upwards, whose side begins within ``step`` of it."""
@@ -191,9 +197,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, lists: int
     The centres are fitted on a sample of at most 20,000 vectors, drawn by a
     hash of the ids; all vectors are indexed and searched.  Codes are rejected
     by a bound that holds for every vector.  Lists are probed as far as 99% of
-    those with links in the sample need, so a few of the links just above the
-    threshold may be missed; if the sample shows few links, none are.  Equal
-    vectors are searched once.  ``lists`` defaults to the root of their number,
+    links at the threshold between two lists need, so a few of the links just
+    above it may be missed.  Equal vectors are searched once.  ``lists`` defaults to the root of their number,
     4096 at most.
     """
     number = lambda x: x.cast("double")
