@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.sources.store import shared_dir
+from gamelens.sources.store import session_conf, shared_dir
+
+# Rows go to Python workers and back in batches of about this size, however long their texts are.
+BATCH_BYTES = str(4 << 20)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -17,7 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executors cost a re-read and no earlier step runs again.
     """
     path = f"{shared_dir(df.sparkSession)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with session_conf(df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamelens.llm.storage import broadcast_if_small, stored
 from gamelens.llm.words import Words, chunks
 
 SAMPLE = 8_000         # labelled documents the model is fitted on
@@ -186,12 +187,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """``docs`` without the rows that score 0.7 or more; all columns stay as they are."""
+    """``docs`` without the rows that score 0.7 or more; all columns stay as they are.
+
+    Only digests of the rejected texts come back from the workers.  Rows of
+    equal text have equal scores, so they go or stay together.
+    """
     model = train(docs, labels, sample)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rejected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.score(words) for _, _, words in chunks(batch.column("text").to_pylist())]
             if scores:
-                yield batch.filter(pa.array(np.concatenate(scores) < LEAST))
-    return docs.mapInArrow(keep, docs.schema)
+                yield batch.select(["k1", "k2"]).filter(pa.array(np.concatenate(scores) >= LEAST))
+    digest = lambda text: (F.xxhash64(text), F.xxhash64(F.lit(1), text))
+    k1, k2 = digest(F.col("text"))
+    toxic = stored(docs.select("text", k1.alias("k1"), k2.alias("k2")).mapInArrow(rejected, "k1 long, k2 long").distinct(), "toxic")
+    k1, k2 = digest(docs["text"])
+    return docs.join(broadcast_if_small(toxic), (k1 == toxic["k1"]) & (k2 == toxic["k2"]), "left_anti")
