@@ -221,6 +221,12 @@ def user_dimension(ev: DataFrame) -> DataFrame:
     the player key.  Both aggregate map-side, so a hot player costs one
     partial row per task, not one task holding all its rows.
     """
+    return player_totals(ev).join(player_variants(ev), PLAYER, "left").withColumn(
+        "variants", F.coalesce("variants", F.create_map().cast("map<string,string>")))
+
+
+def player_totals(ev: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The columns of :func:`user_dimension` but ``variants``; ``extra`` adds aggregates over a player's rows."""
     order = event_order()
     start = named("session_start")
     first = start & is_first_session()
@@ -239,14 +245,13 @@ def user_dimension(ev: DataFrame) -> DataFrame:
         F.sum(F.when(named("iap_purchase"), price()).otherwise(F.lit(0).cast("decimal(18,2)")))
          .cast("decimal(18,2)").alias("revenue"),
         F.count_if(named("ad_completed")).alias("ad_views"),
+        *[c.alias(name) for name, c in (extra or {}).items()],
     )
-    totals = totals.select(
+    return totals.select(
         *PLAYER, "cohort_date", F.coalesce("installed", F.lit(False)).alias("installed"),
         F.when(F.col("installed"), F.col("_first_source")).otherwise(F.col("_start_source")).alias("install_source"),
         "platform", "country", F.col("max_age").cast("int").alias("max_age"),
-        "sessions", "purchases", "revenue", "ad_views")
-    return totals.join(player_variants(ev), PLAYER, "left").withColumn(
-        "variants", F.coalesce("variants", F.create_map().cast("map<string,string>")))
+        "sessions", "purchases", "revenue", "ad_views", *(extra or {}))
 
 
 def player_variants(ev: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, in
                                      is_first_session, named, named_in, pct, price, props, ratio,
                                      utc_date)
 from gamelens.operators.base import installed_players
+from gamelens.operators.engagement import SESSION_SUMMARY_SQL, session_summary
+from gamelens.operators.sequences import running
 from gamelens.sources.tables import small
 
 AGE = "days_since_install"
@@ -190,6 +192,27 @@ def channel_roi(ev: DataFrame, cac: DataFrame) -> DataFrame:
                       F.when(F.col("cac_usd") != 0, ratio("ltv", "cac_usd", 4)).alias("roi"))
 
 
+def session_gaps_by_source(ev: DataFrame, shares: tuple[int, ...] = (5, 25, 50, 75, 95)) -> DataFrame:
+    """Time between the sessions of installed players per install source, in whole seconds.
+
+    ``pNN_sec`` is the smallest gap such that at least NN percent of the source's
+    gaps are no larger; null without gaps.  A gap is negative (``overlapping``)
+    when a session begins before the last one ended.  Percentiles are exact:
+    equal gaps are counted first, and the counts are added up hour by hour, so
+    no task sorts all gaps of a source.
+    """
+    players = installed_players(ev)
+    gaps = session_summary(ev).filter("gap_sec is not null").select(*PLAYER, "gap_sec").join(players, PLAYER)
+    counts = gaps.groupBy("source", "gap_sec").agg(F.count("*").alias("n"))
+    upto = running(counts, ["source"], F.floor(F.col("gap_sec") / 3600), ["gap_sec"], {"upto": ("sum", F.col("n"))})
+    totals = counts.groupBy("source").agg(F.sum("n").alias("gaps"), F.sum(F.when(F.col("gap_sec") < 0, F.col("n")).otherwise(0)).alias("overlapping"))
+    ranks = upto.join(totals, "source").groupBy("source").agg(*[
+        F.min(F.when(F.col("upto") * 100 >= F.col("gaps") * p, F.col("gap_sec"))).alias(f"p{p:02d}_sec") for p in shares])
+    sources = players.groupBy("source").agg(F.count("*").alias("players"))
+    return sources.join(totals, "source", "left").join(ranks, "source", "left").select(
+        "source", "players", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("gaps", "overlapping")], *ranks.columns[1:])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PROFILE_SQL = f"""
@@ -294,3 +317,15 @@ SELECT source, installs, revenue, ltv, cac_usd, installs * cac_usd AS spend,
        END AS roi
 FROM j
 """
+
+_GAP_RANKS = ", ".join(f"MIN(gap_sec) FILTER (WHERE upto * 100 >= total * {p}) AS p{p:02d}_sec" for p in (5, 25, 50, 75, 95))
+
+SESSION_GAPS_BY_SOURCE_SQL = f"""
+WITH src AS (SELECT run_id, user_id, arg_min({S.SOURCE}, (event_timestamp, event_id)) AS source FROM game_events
+             WHERE event_name = 'session_start' AND {S.FIRST_SESSION} GROUP BY 1, 2),
+gap AS (SELECT source, gap_sec, row_number() OVER (PARTITION BY source ORDER BY gap_sec) AS upto, COUNT(*) OVER (PARTITION BY source) AS total
+        FROM ({SESSION_SUMMARY_SQL}) JOIN src USING (run_id, user_id) WHERE gap_sec IS NOT NULL),
+g AS (SELECT source, COUNT(*) AS gaps, COUNT(*) FILTER (WHERE gap_sec < 0) AS overlapping, {_GAP_RANKS} FROM gap GROUP BY 1)
+SELECT source, players, COALESCE(gaps, 0) AS gaps, COALESCE(overlapping, 0) AS overlapping, p05_sec, p25_sec, p50_sec, p75_sec, p95_sec
+FROM (SELECT source, COUNT(*) AS players FROM src GROUP BY 1) LEFT JOIN g USING (source)
+"""

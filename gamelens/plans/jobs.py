@@ -8,6 +8,7 @@ store tables write below the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gamelens.functions.expr import PLAYER
 from gamelens.operators import audits, base, engagement, experiments, forecast, monetization, retention
-from gamelens.operators import funnels, rollups, runs, traffic
+from gamelens.operators import churn, cleaning, cube, funnels, heroes, rollups, runs, traffic
 from gamelens.sources import store, warehouse
 from gamelens.sources.canonical import canonical_from_flat, parse_wire_lines
 from gamelens.sources.tables import read_game_events, read_param, read_table
@@ -25,6 +26,7 @@ from gamelens.sources.writers import write_events_jsonl, write_events_parquet
 SPAN_START = "2026-03-02"
 SPAN_END_EXCLUSIVE = "2026-06-01"
 OBSERVATION_END = "2026-05-30"
+CHURN_DAY = dt.date(2026, 5, 23)  # the last day whose following week is in the span
 NEW_RUN = "launch_test"
 DAILY_COLUMNS = ("run_id", "event_date", "event_name", "platform", "country", "events", "users", "sessions")
 IAP_COLUMNS = ("run_id", "event_date", "platform", "country", "attempts", "purchases", "failures", "payers",
@@ -527,3 +529,29 @@ def retention_sketches(spark: SparkSession, folder: str) -> DataFrame:
     state = rollups.with_month(rollups.retention_sketch_state(_ev(spark, folder)), "cohort_date", "cohort_month")
     store.save_partitioned(state, wh.sketches, rollups.SKETCH_PARTITIONS)
     return warehouse.rollup_estimates(wh)
+
+
+# ---------------------------------------------------------------- clean logs, slicers and player behaviour
+
+def clean_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_event_log(_ev(spark, folder))
+
+
+def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.delivery_report(read_table(spark, folder, "event_lines"))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return cube.dashboard_cube(_ev(spark, folder))
+
+
+def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_scores(_ev(spark, folder), CHURN_DAY)
+
+
+def hero_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return heroes.hero_balance(clean_event_log(spark, folder))
+
+
+def session_gaps_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.session_gaps_by_source(_ev(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gamelens.operators import (audits, base, engagement, experiments, funnels, monetization, retention, rollups, runs,
+from gamelens.operators import (audits, base, cube, engagement, experiments, funnels, heroes, monetization, retention, rollups, runs,
                                 traffic)
 from gamelens.plans import jobs
 from tests.helpers import assert_same, duck_rows, rows_of
@@ -84,6 +84,9 @@ CASES = [
     (jobs.assign_variants, experiments.ASSIGN_VARIANTS_SQL),
     (jobs.run_manifest, runs.RUN_MANIFEST_SQL),
     (jobs.diff_runs, runs.DIFF_RUNS_SQL),
+    (jobs.dashboard_cube, cube.DASHBOARD_CUBE_SQL),
+    (jobs.hero_balance, heroes.HERO_BALANCE_SQL),
+    (jobs.session_gaps_by_source, traffic.SESSION_GAPS_BY_SOURCE_SQL),
 ]
 
 
