@@ -11,14 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelens.functions.expr import MONEY, PLAYER, cohort_date, is_first_session, named, price, utc_date
+from gamelens.functions.expr import PLAYER, cohort_date, is_first_session, named, price
 from gamelens.operators.base import installed_players
 from gamelens.operators.retention import retention_curve
 
@@ -78,9 +79,11 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def segment_curves(ev: DataFrame, max_day: int = 30, end: dt.date | str = "2026-05-30") -> DataFrame:
     """Retention curves (percent) for segment 'all' and each install source."""
-    starts = ev.filter(named("session_start"))
+    # Players' ages with a session start, before sources are joined to them.
+    starts = ev.filter(named("session_start")).select(
+        "event_name", *PLAYER, cohort_date(ev).alias("cohort_date"), "days_since_install").distinct()
     src = installed_players(ev).select(*PLAYER, F.coalesce("source", F.lit("")).alias("segment"))
-    tagged = starts.withColumn("segment", F.lit("all")).unionByName(starts.join(src, PLAYER, "inner"))
+    tagged = starts.join(src, PLAYER, "left").withColumn("segment", F.explode(F.array_compact(F.array(F.lit("all"), "segment"))))
     curve = retention_curve(tagged, max_day=max_day, end=end, by=("segment",))
     return (curve.filter((F.col("day_n") >= 1) & (F.col("cohort_players") > 0))
                  .select("segment", "day_n", (F.col("active_players") * 100.0 / F.col("cohort_players")).alias("r")))
@@ -99,94 +102,135 @@ def retention_forecast(ev: DataFrame, horizons=(60, 90, 180), max_day: int = 30,
                        *[(F.col("a") * F.pow(F.lit(float(h)), -F.col("b"))).alias(f"r{h}") for h in horizons])
 
 
-def _future_share(first: Column, last: Column, a: Column, b: Column, shift: float = 0.0) -> Column:
-    """Sum over ages first..last of the fitted active share (fraction, clipped to [0, 1])."""
-    ages = F.sequence(first, F.greatest(last, first))
-    share = F.aggregate(ages, F.lit(0.0), lambda acc, t: acc + F.least(F.greatest(
-        (a * F.pow(t.cast("double"), -b) + shift * 100.0) / 100.0, F.lit(0.0)), F.lit(1.0)))
-    return F.when(last >= first, share).otherwise(F.lit(0.0))
+# ---------------------------------------------------------------- lifetime value and revenue
+#
+# These reports need few numbers: how many players each cohort has, how many
+# are active at each age, and what they spent.  One pass over the log adds them
+# up; the forecast itself is arithmetic on that small table.
 
 
-def arpdau_value(ev: DataFrame) -> DataFrame:
-    """Overall revenue per active player-day, as a one-row table keyed by segment 'all'."""
-    buy = named("iap_purchase")
-    rows = ev.filter(named("session_start") | buy)
-    per = rows.groupBy(utc_date().alias("d"), *PLAYER).agg(
-        F.bool_or(named("session_start")).alias("act"),
-        F.coalesce(F.sum(F.when(buy, price())), F.lit(0).cast(MONEY)).alias("rev"))
-    return per.agg(F.count_if("act").alias("player_days"), F.sum("rev").alias("revenue")).select(
-        F.lit("all").alias("segment"),
-        F.try_divide(F.col("revenue").cast("double"), F.col("player_days")).alias("arpdau"))
+def forecast_totals(ev: DataFrame, end: dt.date, max_day: int, horizons: tuple[int, ...] = (), groups: int = 1) -> DataFrame:
+    """Sums (part, kind, n, value) over the log; ``part`` deals the players into ``groups`` by a hash.
 
+    * ``active``: players active at age n, up to ``max_day`` and ``end``;
+    * ``players``, ``installs``: players with a session, or a first session,
+      whose cohort was n days old on ``end``; ``revenue_h``: what they spent up to age h;
+    * ``revenue``, ``days`` (n = 0): all spending, and all ages at which players were active.
 
-def _cohorts(ev: DataFrame, end: dt.date) -> DataFrame:
-    """Installed cohorts with size and last observed age at ``end``."""
-    c = cohort_date(ev)
-    inst = (ev.filter(named("session_start") & is_first_session())
-              .select(*PLAYER, c.alias("cohort_date")).filter(F.col("cohort_date").isNotNull()))
-    sizes = inst.groupBy("cohort_date").agg(F.countDistinct(*PLAYER).alias("cohort_size"))
-    return sizes.filter(F.col("cohort_date") <= F.lit(end)).withColumn(
-        "observed_age", F.datediff(F.lit(end), "cohort_date"))
-
-
-def _observed_revenue(ev: DataFrame, horizons) -> DataFrame:
-    c = cohort_date(ev)
-    buys = (ev.filter(named("iap_purchase"))
-              .select(c.alias("cohort_date"), F.col("days_since_install").alias("age"), price().alias("p"))
-              .filter(F.col("cohort_date").isNotNull() & F.col("age").isNotNull()))
-    return buys.groupBy("cohort_date").agg(
-        *[F.sum(F.when(F.col("age") <= h, F.col("p")).otherwise(0)).cast("double").alias(f"_rev{h}")
-          for h in horizons])
-
-
-def _fit_all(ev: DataFrame, max_day: int, end: dt.date) -> DataFrame:
-    fit = fit_curves(segment_curves(ev, max_day, end)).filter(F.col("segment") == "all")
-    return fit.join(arpdau_value(ev), "segment", "inner")
+    Rows without cohort date or age are left out.
+    """
+    start, buy = named("session_start"), named("iap_purchase")
+    rows = ev.filter(start | buy).select(
+        *PLAYER, cohort_date(ev).alias("cohort"), F.col("days_since_install").alias("age"), start.alias("start"),
+        (start & is_first_session()).alias("first"), F.when(buy, price()).alias("price")).filter(
+        F.col("age").isNotNull() & (F.col("cohort") <= F.lit(end)))
+    ages = rows.groupBy(*PLAYER, "cohort", "age").agg(
+        F.bool_or("start").alias("active"), F.bool_or("first").alias("installed"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("revenue"))
+    # A player has one row per age; it counts in its cohort at the first of them.
+    own = Window.partitionBy(*PLAYER, "cohort")
+    once = lambda flag: F.col(flag) & (F.col("age") == F.min(F.when(F.col(flag), F.col("age"))).over(own))
+    ages = ages.withColumns({"player": once("active"), "install": once("installed"), "seen": F.datediff(F.lit(end), "cohort")})
+    within = F.col("age").between(1, F.least(F.lit(max_day), F.col("seen")))
+    zero = F.lit(0)
+    items = {"active": ("age", F.col("active") & within), "players": ("seen", F.col("player")), "installs": ("seen", F.col("install")),
+             "revenue": (zero, F.col("revenue")), "days": (zero, F.col("active")),
+             **{f"revenue_{h}": ("seen", F.when(F.col("age") <= h, F.col("revenue"))) for h in horizons}}
+    item = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), (F.col(n) if isinstance(n, str) else n).alias("n"), v.cast("double").alias("value"))
+                               for k, (n, v) in items.items()])).alias("item")
+    part = F.pmod(F.xxhash64(*PLAYER), F.lit(groups)).cast("int").alias("part")
+    return ages.select(part, item).select("part", "item.*").filter("value <> 0").groupBy("part", "kind", "n").agg(F.sum("value").alias("value"))
+
+
+class Outlook:
+    """Fitted retention and revenue per active day, from the totals of players weighted by group."""
+
+    def __init__(self, totals: pd.DataFrame, max_day: int, weights: np.ndarray | None = None):
+        weights = np.ones(int(totals["part"].max()) + 1) if weights is None else weights
+        value = totals["value"].to_numpy() * weights[totals["part"].to_numpy()]
+        size = int(totals["n"].max()) + max_day + 2
+        self.by_kind = {k: np.bincount(totals["n"].to_numpy()[i], value[i], size) for k, i in totals.groupby("kind").indices.items()}
+        self.zero = np.zeros(size)
+        # A cohort counts at the ages it has reached by the end.
+        reached = np.cumsum(self["players"][::-1])[::-1]
+        t = np.arange(1, max_day + 1)
+        t = t[reached[t] > 0]
+        self.a, self.b, _ = fit_power_law(t, 100 * self["active"][t] / reached[t]) if len(t) > 1 else (0.0, 0.0, 0.0)
+        self.arpdau = self["revenue"][0] / self["days"][0] if self["days"][0] else 0.0
+
+    def __getitem__(self, kind: str) -> np.ndarray:
+        return self.by_kind.get(kind, self.zero)
+
+    def share(self, age: np.ndarray, shift: float = 0.0) -> np.ndarray:
+        """Expected part of a cohort that is active at an age; all are on the install day."""
+        curve = self.a * np.maximum(age, 1).astype(float) ** -self.b / 100 + shift
+        return np.where(age <= 0, 1.0, np.clip(curve, 0, 1))
+
+    def value_per_player(self, seen: np.ndarray, horizon: int, shift: float = 0.0) -> np.ndarray:
+        """Revenue of a player up to age ``horizon``: observed, then expected over the ages after ``seen``."""
+        after = np.arange(1, horizon + 1)
+        future = (self.share(after, shift) * (after > seen[:, None])).sum(1)
+        return self[f"revenue_{horizon}"][seen] / self["installs"][seen] + self.arpdau * future
+
+    def active_players(self, planned: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray]:
+        """Expected active players on each of the next ``days``: of existing cohorts, and of planned ones.
+
+        ``planned`` holds the installs planned for each day from the first on.
+        """
+        day, seen = np.arange(1, days + 1)[:, None], np.arange(len(self["installs"]))
+        since = day - np.arange(1, len(planned) + 1)
+        return self.share(seen + day) @ self["installs"], (self.share(since) * (since >= 0)) @ planned
+
+
+def _report(totals: DataFrame, make: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Run ``make`` over the totals, which are few rows however long the log is."""
+    return totals.groupBy().applyInPandas(make, schema)
 
 
 def ltv_forecast(ev: DataFrame, horizons=(30, 60), max_day: int = 30,
                  end: dt.date | str = "2026-05-30") -> DataFrame:
     """Per cohort: observed LTV plus ARPDAU x fitted retention over unobserved ages."""
-    end_d = _as_date(end)
-    cohorts = _cohorts(ev, end_d).join(_observed_revenue(ev, horizons), "cohort_date", "left")
-    model = _fit_all(ev, max_day, end_d)
-    # The model is one row (the 'all' segment fit), broadcast by construction.
-    out = cohorts.withColumn("segment", F.lit("all")).join(F.broadcast(model), "segment", "inner")
-    cols = []
-    for h in horizons:
-        observed = F.coalesce(F.col(f"_rev{h}"), F.lit(0.0)) / F.col("cohort_size")
-        future = F.col("arpdau") * _future_share(F.greatest(F.col("observed_age") + 1, F.lit(1)), F.lit(h),
-                                                 F.col("a"), F.col("b"))
-        cols.append(F.round(observed + future, 4).alias(f"ltv_{h}"))
-    return out.select("cohort_date", "cohort_size", (F.col("observed_age") + 1).alias("observed_days"),
-                      F.round("arpdau", 4).alias("arpdau"), "a", "b", *cols)
+    end = _as_date(end)
+
+    def make(totals: pd.DataFrame) -> pd.DataFrame:
+        m = Outlook(totals, max_day)
+        seen = np.flatnonzero(m["installs"])
+        out = pd.DataFrame({"cohort_date": [end - dt.timedelta(int(n)) for n in seen], "cohort_size": m["installs"][seen].astype(int),
+                            "observed_days": seen + 1, "arpdau": round(m.arpdau, 4), "a": m.a, "b": m.b})
+        return out.assign(**{f"ltv_{h}": m.value_per_player(seen, h).round(4) for h in horizons})
+    return _report(forecast_totals(ev, end, max_day, tuple(horizons)), make,
+                   "cohort_date date, cohort_size bigint, observed_days int, arpdau double, a double, b double, "
+                   + ", ".join(f"ltv_{h} double" for h in horizons))
 
 
 def ltv_sensitivity(ev: DataFrame, deltas=(-0.01, 0.01), horizon: int = 60, max_day: int = 30,
                     end: dt.date | str = "2026-05-30") -> DataFrame:
     """Pooled forecast LTV at ``horizon`` under retention shifted by each delta (fraction)."""
-    end_d = _as_date(end)
-    cohorts = _cohorts(ev, end_d).join(_observed_revenue(ev, (horizon,)), "cohort_date", "left")
-    model = _fit_all(ev, max_day, end_d)
-    out = cohorts.withColumn("segment", F.lit("all")).join(F.broadcast(model), "segment", "inner")
-    first = F.greatest(F.col("observed_age") + 1, F.lit(1))
-    observed = F.coalesce(F.col(f"_rev{horizon}"), F.lit(0.0))
-    size = F.col("cohort_size")
-
-    def total(shift: float) -> Column:
-        return observed + size * F.col("arpdau") * _future_share(first, F.lit(horizon), F.col("a"), F.col("b"), shift)
-
-    g = out.agg(F.sum(size).alias("_n"), F.sum(total(0.0)).alias("_base"),
-                *[F.sum(total(d)).alias(f"_s{i}") for i, d in enumerate(deltas)])
-    rows = g.select("_n", "_base", F.explode(F.array(*[
-        F.struct(F.lit(d * 100.0).alias("delta_pp"), F.col(f"_s{i}").alias("_shift")) for i, d in enumerate(deltas)
-    ])).alias("r"))
-    base = F.col("_base") / F.col("_n")
-    shifted = F.col("r._shift") / F.col("_n")
-    return rows.select(F.col("r.delta_pp").alias("delta_pp"), F.lit(horizon).alias("horizon"),
-                       F.round(base, 4).alias("ltv_base"), F.round(shifted, 4).alias("ltv_shifted"),
-                       F.round(shifted - base, 4).alias("change"),
-                       F.round((shifted - base) / F.col("r.delta_pp"), 4).alias("change_per_pp"))
+    def make(totals: pd.DataFrame) -> pd.DataFrame:
+        m = Outlook(totals, max_day)
+        seen = np.flatnonzero(m["installs"])
+        if not len(seen):
+            return pd.DataFrame(columns=["delta_pp", "horizon", "ltv_base", "ltv_shifted", "change", "change_per_pp"])
+        pooled = lambda shift: np.average(m.value_per_player(seen, horizon, shift), weights=m["installs"][seen])
+        out = pd.DataFrame({"delta_pp": [100 * d for d in deltas], "horizon": horizon, "ltv_base": pooled(0.0),
+                            "ltv_shifted": [pooled(d) for d in deltas]})
+        out["change"] = out["ltv_shifted"] - out["ltv_base"]
+        out["change_per_pp"] = out["change"] / out["delta_pp"]
+        return out.round({c: 4 for c in ("ltv_base", "ltv_shifted", "change", "change_per_pp")})
+    return _report(forecast_totals(ev, _as_date(end), max_day, (horizon,)), make,
+                   "delta_pp double, horizon int, ltv_base double, ltv_shifted double, change double, change_per_pp double")
+
+
+def _with_plan(totals: DataFrame, plan: DataFrame, end: dt.date, days: int) -> DataFrame:
+    """Add the installs planned for the ``days`` after ``end`` as kind ``planned``, n counting from 0."""
+    n = F.datediff("plan_date", F.lit(end)) - 1
+    planned = plan.select(F.lit(0).alias("part"), F.lit("planned").alias("kind"), n.alias("n"), F.col("planned_installs").cast("double").alias("value"))
+    return totals.union(planned.filter(F.col("n").between(0, days - 1)))
+
+
+def _split_plan(totals: pd.DataFrame, days: int) -> tuple[pd.DataFrame, np.ndarray]:
+    own = totals["kind"] == "planned"
+    return totals[~own], np.bincount(totals.loc[own, "n"], totals.loc[own, "value"], days)
 
 
 def revenue_forecast(ev: DataFrame, plan: DataFrame, days: int = 30, max_day: int = 30,
@@ -197,80 +241,45 @@ def revenue_forecast(ev: DataFrame, plan: DataFrame, days: int = 30, max_day: in
     reached (planned installs are all active on their install day), times
     the observed revenue per active player-day.
     """
-    end_d = _as_date(end)
-    model = _fit_all(ev, max_day, end_d)
-    first_day = F.date_add(F.lit(end_d), 1)
-    last_day = F.date_add(F.lit(end_d), days)
-    cohorts = _cohorts(ev, end_d).select(
-        "cohort_date", F.col("cohort_size").cast("double").alias("n"), F.lit("existing").alias("kind"))
-    planned = plan.select(F.col("plan_date").alias("cohort_date"), F.col("planned_installs").cast("double").alias("n"),
-                          F.lit("planned").alias("kind"))
-    both = cohorts.unionByName(planned).withColumn("segment", F.lit("all")).join(
-        F.broadcast(model), "segment", "inner")
-    day = F.explode(F.sequence(F.greatest(first_day, F.col("cohort_date")), last_day)).alias("forecast_date")
-    rows = both.filter(F.col("cohort_date") <= last_day).select("*", day)
-    age = F.datediff("forecast_date", "cohort_date")
-    active = F.col("n") * F.when(age <= 0, F.lit(1.0)).otherwise(
-        F.least(F.greatest(F.col("a") * F.pow(age.cast("double"), -F.col("b")) / 100.0, F.lit(0.0)), F.lit(1.0)))
-    rows = rows.withColumn("active", active).withColumn("rev", F.col("active") * F.col("arpdau"))
-    g = rows.groupBy("forecast_date").agg(
-        F.sum(F.when(F.col("kind") == "existing", F.col("active")).otherwise(0.0)).alias("existing_active"),
-        F.sum(F.when(F.col("kind") == "planned", F.col("active")).otherwise(0.0)).alias("planned_active"),
-        F.sum(F.when(F.col("kind") == "existing", F.col("rev")).otherwise(0.0)).alias("existing_revenue"),
-        F.sum(F.when(F.col("kind") == "planned", F.col("rev")).otherwise(0.0)).alias("planned_revenue"))
-    return g.select("forecast_date", F.round("existing_active", 2).alias("existing_active"),
-                    F.round("planned_active", 2).alias("planned_active"),
-                    F.round("existing_revenue", 2).alias("existing_revenue"),
-                    F.round("planned_revenue", 2).alias("planned_revenue"),
-                    F.round(F.col("existing_revenue") + F.col("planned_revenue"), 2).alias("total_revenue"))
-
-
-# Poisson(1) cumulative probabilities P(K <= k), k = 0..18, from e^-1 / k!: beyond, doubles reach 1.
-_POISSON1_CDF = tuple(sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(19))
-
-
-def poisson_weight(u: Column) -> Column:
-    """A Poisson(1) draw from a uniform ``u`` in [0, 1) by inverting the CDF."""
-    w = F.lit(0)
-    for p in _POISSON1_CDF:
-        w = w + F.when(u >= p, 1).otherwise(0)
-    return w
-
-
-def revenue_range(ev: DataFrame, plan: DataFrame, replicates: int = 200, seed: int = 42,
-                  level: float = 0.95) -> DataFrame:
-    """Interval for the planned cohorts' revenue by a Poisson bootstrap of installed players.
-
-    The statistic is planned installs x revenue per installed player.  Each
-    replicate reweights every player by an independent Poisson(1) count drawn
-    from a hash of (player, replicate, seed), so replicates are reproducible
-    and computed with one grouped aggregation (partial sums per task).
+    end = _as_date(end)
+
+    def make(totals: pd.DataFrame) -> pd.DataFrame:
+        totals, planned = _split_plan(totals, days)
+        if totals.empty:
+            return pd.DataFrame(columns=["forecast_date", "existing_active", "planned_active", "existing_revenue", "planned_revenue", "total_revenue"])
+        m = Outlook(totals, max_day)
+        old, new = m.active_players(planned, days)
+        return pd.DataFrame({"forecast_date": [end + dt.timedelta(k) for k in range(1, days + 1)], "existing_active": old, "planned_active": new,
+                             "existing_revenue": old * m.arpdau, "planned_revenue": new * m.arpdau,
+                             "total_revenue": (old + new) * m.arpdau}).round(2)
+    return _report(_with_plan(forecast_totals(ev, end, max_day), plan, end, days), make,
+                   "forecast_date date, existing_active double, planned_active double, existing_revenue double, "
+                   "planned_revenue double, total_revenue double")
+
+
+def revenue_range(ev: DataFrame, plan: DataFrame, replicates: int = 200, seed: int = 42, level: float = 0.95,
+                  days: int = 30, max_day: int = 30, end: dt.date | str = "2026-05-30", groups: int = 1000) -> DataFrame:
+    """Interval for the total of :func:`revenue_forecast`, by a bootstrap of the players.
+
+    Players are dealt into ``groups`` by a hash.  Each replicate gives every group
+    a Poisson(1) weight, fits retention and revenue per active day anew, and
+    repeats the whole forecast.  Up to about ``groups`` players this is the usual
+    bootstrap; beyond, its work no longer grows with their number.
     """
-    buy = named("iap_purchase")
-    rev = ev.filter(buy).groupBy(*PLAYER).agg(F.sum(price()).cast("double").alias("rev"))
-    players = installed_players(ev).select(*PLAYER).join(rev, PLAYER, "left").fillna(0.0, ["rev"])
-    reps = players.select("rev", *PLAYER, F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("rep"))
-    h = F.xxhash64(F.col("run_id"), F.col("user_id"), F.col("rep"), F.lit(seed))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    reps = reps.withColumn("w", poisson_weight(u))
-    per_rep = reps.groupBy("rep").agg(
-        F.try_divide(F.sum(F.col("w") * F.col("rev")), F.sum("w").cast("double")).alias("arpu"))
-    point = players.agg(F.avg("rev").alias("arpu_point"))
-    planned = plan.agg(F.sum("planned_installs").cast("double").alias("planned_installs"))
-    lo_q, hi_q = (1 - level) / 2, 1 - (1 - level) / 2
-    # One-row summaries are combined by union + aggregate (no join).
-    stacked = (per_rep.select("arpu", F.lit(None).cast("double").alias("arpu_point"),
-                              F.lit(None).cast("double").alias("planned_installs"))
-               .unionByName(point.select(F.lit(None).cast("double").alias("arpu"), "arpu_point",
-                                         F.lit(None).cast("double").alias("planned_installs")))
-               .unionByName(planned.select(F.lit(None).cast("double").alias("arpu"),
-                                           F.lit(None).cast("double").alias("arpu_point"), "planned_installs")))
-    g = stacked.agg(F.count("arpu").alias("replicates"), F.max("arpu_point").alias("arpu_point"),
-                    F.max("planned_installs").alias("planned_installs"),
-                    F.percentile("arpu", [lo_q, 0.5, hi_q]).alias("q"))
-    return g.select("replicates", F.col("planned_installs").cast("bigint"),
-                    F.round(F.col("arpu_point") * F.col("planned_installs"), 2).alias("point_revenue"),
-                    F.round(F.col("q")[0] * F.col("planned_installs"), 2).alias("low_revenue"),
-                    F.round(F.col("q")[1] * F.col("planned_installs"), 2).alias("median_revenue"),
-                    F.round(F.col("q")[2] * F.col("planned_installs"), 2).alias("high_revenue"),
-                    F.lit(level).alias("level"))
+    end = _as_date(end)
+
+    def make(totals: pd.DataFrame) -> pd.DataFrame:
+        totals, planned = _split_plan(totals, days)
+        if totals.empty:
+            return pd.DataFrame(columns=["replicates", "planned_installs", "point_revenue", "low_revenue", "median_revenue", "high_revenue", "level"])
+
+        def total(weights: np.ndarray | None = None) -> float:
+            m = Outlook(totals, max_day, weights)
+            return sum(map(np.sum, m.active_players(planned, days))) * m.arpdau
+        drawn = [total(w) for w in np.random.default_rng(seed).poisson(1, (replicates, groups))]
+        low, median, high = np.quantile(drawn, [(1 - level) / 2, 0.5, (1 + level) / 2])
+        return pd.DataFrame({"replicates": [replicates], "planned_installs": int(planned.sum()), "point_revenue": total(),
+                             "low_revenue": low, "median_revenue": median, "high_revenue": high, "level": level}).round(2)
+    return _report(_with_plan(forecast_totals(ev, end, max_day, groups=groups), plan, end, days), make,
+                   "replicates bigint, planned_installs bigint, point_revenue double, low_revenue double, median_revenue double, "
+                   "high_revenue double, level double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gamelens.functions.expr import PLAYER
 from gamelens.operators import audits, base, engagement, experiments, forecast, monetization, retention
-from gamelens.operators import churn, cleaning, cube, funnels, heroes, rollups, runs, traffic
+from gamelens.operators import churn, cleaning, cube, funnels, heroes, readouts, rollups, runs, traffic
 from gamelens.sources import store, warehouse
 from gamelens.sources.canonical import canonical_from_flat, parse_wire_lines
 from gamelens.sources.tables import read_game_events, read_param, read_table
@@ -555,3 +555,11 @@ def hero_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_gaps_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.session_gaps_by_source(_ev(spark, folder))
+
+
+def experiment_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return readouts.experiment_scorecard(_ev(spark, folder), read_param(spark, folder, "ab_test_variants"))
+
+
+def scenario_report(spark: SparkSession, folder: str) -> DataFrame:
+    return readouts.scenario_report(_ev(spark, folder), read_param(spark, folder, "acquisition_costs"))
