@@ -87,6 +87,8 @@ CANONICAL_SCHEMA = T.StructType([
     T.StructField("event_month", T.IntegerType()),
 ])
 CANONICAL_COLUMNS = tuple(f.name for f in CANONICAL_SCHEMA.fields)
+# Stored beside the canonical columns: whether cohort date and age were given, or are defaults.
+COHORT_KNOWN = "cohort_known"
 
 # Sort order inside stored partitions: run, event name, user, time.  Parquet
 # min/max statistics then skip row groups for name and user filters.

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelens.functions.expr import utc_date
-from gamelens.sources.schema import CANONICAL_SCHEMA, STORE_PARTITIONS, STORE_SORT
+from gamelens.sources.schema import CANONICAL_SCHEMA, COHORT_KNOWN, STORE_PARTITIONS, STORE_SORT
 
 
 def sql_text(value: str) -> str:
@@ -94,7 +94,7 @@ def create_events_table(spark: SparkSession, table: str, batch_partition: bool =
     a stream can overwrite exactly the rows of one micro-batch when Spark
     replays it after a failure.
     """
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in CANONICAL_SCHEMA.fields]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in CANONICAL_SCHEMA.fields] + [f"`{COHORT_KNOWN}` boolean"]
     parts = list(STORE_PARTITIONS)
     if batch_partition:
         fields.append("`batch_id` bigint")
@@ -137,7 +137,9 @@ NO_BATCH = -1
 
 
 def _in_batch(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows for a table with a ``batch_id`` level, when they have none."""
+    """Rows for a table with a ``batch_id`` level, when they have none; cohorts count as known unless marked."""
+    if COHORT_KNOWN in cols and COHORT_KNOWN not in df.columns:
+        df = df.withColumn(COHORT_KNOWN, F.lit(True))
     if "batch_id" in cols and "batch_id" not in df.columns:
         return df.withColumn("batch_id", F.lit(NO_BATCH).cast("bigint"))
     return df

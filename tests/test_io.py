@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gamelens.sources import store, warehouse
 from gamelens.sources.canonical import canonical_from_flat, parse_wire_lines, read_lines
 from gamelens.sources.loader import load_file, reader_for
+from gamelens.sources.schema import CANONICAL_COLUMNS
 from gamelens.sources.tables import read_game_events
 from gamelens.sources.writers import to_wire_lines, write_events_jsonl, write_events_parquet
 from tests.helpers import rows_of
@@ -23,6 +24,7 @@ def _scratch(spark, name):
 
 def _semantic(df):
     """Rows with the payload compared as parsed JSON (spacing and key order are free)."""
+    df = df.select(*CANONICAL_COLUMNS)
     i = df.columns.index("event_properties")
     out = []
     for r in rows_of(df):
@@ -44,7 +46,7 @@ def test_flat_round_trip(spark, sf001):
     path = _scratch(spark, "flat")
     write_events_parquet(canon, path, by_run=True)
     again = canonical_from_flat(spark.read.parquet(path))
-    assert rows_of(again.select(*canon.columns)) == rows_of(canon)
+    assert rows_of(again.select(*CANONICAL_COLUMNS)) == rows_of(canon.select(*CANONICAL_COLUMNS))
 
 
 def test_wire_round_trip(spark, sf001):

@@ -66,8 +66,9 @@ def test_load_file_refreshes_rollups_and_counts_defaults(spark, streaming):
     assert sorted((r.rows, r.epoch_timestamps) for r in spark.table(wh.loads).collect()) == [(1, 0), (2, 1)]
 
 
-def test_stored_rollups_equal_batch_rollups(spark, sf01):
-    ev = read_game_events(spark, sf01)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_rollups_equal_batch_rollups(spark, data_root, scale):
+    ev = read_game_events(spark, f"{data_root}/{scale}")
     wh = warehouse.open_warehouse(spark)
     store.load_run(canonical_from_flat(ev), wh.events)
     warehouse.build_rollups(wh)
