@@ -21,8 +21,11 @@ def dau(ev: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .groupBy(*by, "event_date").agg(F.countDistinct(*PLAYER).alias("dau")))
 
 
-def active_users(ev: DataFrame) -> DataFrame:
-    """DAU, trailing 7-day WAU and 30-day MAU per date with starts, and stickiness.
+def active_users(ev: DataFrame, windows: dict[str, int] | None = None) -> DataFrame:
+    """DAU and players active in trailing windows per date with starts, and stickiness.
+
+    ``windows`` names each window and gives its days, by default 7-day WAU and
+    30-day MAU.  Stickiness is DAU over the last window.
 
     Exact distinct counts without a 30-fold expansion: for each active
     player-day ``d`` with previous active day ``p``, the player enters the
@@ -30,12 +33,13 @@ def active_users(ev: DataFrame) -> DataFrame:
     are disjoint per player, so WAU/MAU are running sums of +1/-1 changes over
     the (small) per-date table.
     """
+    windows = windows or {"wau": 7, "mau": 30}
     days = _starts(ev).select(*PLAYER, utc_date().alias("d")).distinct()
     w = Window.partitionBy(*PLAYER).orderBy("d")
     prev = F.lag("d").over(w)
     with_prev = days.withColumn("p", prev)
     changes = []
-    for name, width in (("wau", 7), ("mau", 30)):
+    for name, width in windows.items():
         lo = F.when(F.col("p").isNull(), F.col("d")).otherwise(
             F.greatest(F.col("d"), F.date_add("p", width)))
         hi = F.date_add("d", width)
@@ -45,20 +49,17 @@ def active_users(ev: DataFrame) -> DataFrame:
     deltas = ex.select("t", "k", "delta").unionByName(
         ex.select(F.col("hi").alias("t"), "k", (-F.col("delta")).alias("delta")))
     per_date = deltas.groupBy("t").agg(
-        F.sum(F.when(F.col("k") == "wau", F.col("delta")).otherwise(0)).alias("dw"),
-        F.sum(F.when(F.col("k") == "mau", F.col("delta")).otherwise(0)).alias("dm"))
+        *[F.sum(F.when(F.col("k") == name, F.col("delta")).otherwise(0)).alias(f"_{name}") for name in windows])
     daily = days.groupBy(F.col("d").alias("t")).agg(F.count("*").alias("dau"))
     merged = daily.join(per_date, "t", "full_outer")
     # The per-date table has one row per calendar date touched: small by nature.
     run = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = merged.select(
-        "t", "dau",
-        F.sum(F.coalesce("dw", F.lit(0))).over(run).alias("wau"),
-        F.sum(F.coalesce("dm", F.lit(0))).over(run).alias("mau"))
+        "t", "dau", *[F.sum(F.coalesce(f"_{name}", F.lit(0))).over(run).alias(name) for name in windows])
     return (out.filter(F.col("dau").isNotNull())
                .select(F.col("t").alias("event_date"), F.col("dau").cast("bigint"),
-                       F.col("wau").cast("bigint"), F.col("mau").cast("bigint"),
-                       ratio("dau", "mau", 4).alias("stickiness")))
+                       *[F.col(name).cast("bigint") for name in windows],
+                       ratio("dau", [*windows][-1], 4).alias("stickiness")))
 
 
 def installs_by_source(ev: DataFrame) -> DataFrame:

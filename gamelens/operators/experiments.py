@@ -153,8 +153,8 @@ def ab_activity(ev: DataFrame, test: str, event: str = "gacha_summon") -> DataFr
                     ratio("_s", "users", 2).alias("sessions_per_user"), "revenue")
 
 
-def ab_summary(ev: DataFrame) -> DataFrame:
-    """Players, rolling D7 and conversion for every test and variant in the log.
+def ab_summary(ev: DataFrame, tests: tuple[str, ...] | None = None) -> DataFrame:
+    """Players, rolling D7 and conversion for every test and variant in the log, or for the given ``tests``.
 
     Rows are first reduced to distinct (player, experiment map text) with the
     flags needed, so the map is parsed and exploded once per distinct text
@@ -164,6 +164,8 @@ def ab_summary(ev: DataFrame) -> DataFrame:
     reduced = ev.groupBy(*PLAYER, "ab_tests").agg(F.max(AGE).alias("_age"), F.bool_or(buy).alias("_buy"))
     pairs = reduced.select(*PLAYER, "_age", "_buy", F.explode(ab_map(reduced)).alias("test_name", "variant")) \
                    .filter(F.col("variant").isNotNull() & (F.col("variant") != ""))
+    if tests is not None:
+        pairs = pairs.filter(F.col("test_name").isin(list(tests)))
     per = pairs.groupBy("test_name", "variant", *PLAYER).agg(
         F.max("_age").alias("_age"), F.bool_or("_buy").alias("_buy"))
     g = per.groupBy("test_name", "variant").agg(

@@ -3,11 +3,13 @@ later step can exceed an earlier one; one grouped pass gives all flags."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.functions import sqltext as S
-from gamelens.functions.expr import (PLAYER, event_order, install_source, is_first_session, named, named_in,
+from gamelens.functions.expr import (PLAYER, event_order, install_source, is_first_session, named,
                                      norm_country, norm_platform, pct, props)
 
 # The standard install-to-purchase funnel: (step label, flag over a row).
@@ -19,7 +21,9 @@ DEFAULT_STEPS = (
 )
 
 
-def _step_flag(kind: str) -> Column:
+def _step_flag(kind: str | Column) -> Column:
+    if isinstance(kind, Column):
+        return kind
     if kind == "install":
         return named("session_start") & is_first_session()
     return named(kind)
@@ -34,9 +38,11 @@ def player_flags(ev: DataFrame, steps=DEFAULT_STEPS, extra: dict | None = None)
 
 
 def conversion_funnel(ev: DataFrame, steps=DEFAULT_STEPS) -> DataFrame:
-    """Players reaching each step, one row per step."""
-    needed = sorted({"session_start" if kind == "install" else kind for _, kind in steps})
-    flags = player_flags(ev.filter(named_in(needed)), steps)
+    """Players reaching each step, one row per step.
+
+    A step is ``(label, kind)``: an event name, ``install``, or a condition on a row.
+    """
+    flags = player_flags(ev.filter(reduce(Column.__or__, [_step_flag(kind) for _, kind in steps])), steps)
     g = flags.agg(*[F.count_if(f"s{i}").alias(f"s{i}") for i in range(len(steps))])
     return g.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("step"), F.lit(i + 1).alias("step_order"), F.col(f"s{i}").alias("users"))

@@ -53,11 +53,19 @@ def cohort_retention(ev: DataFrame, days=(1, 7, 14, 30), min_size: int = 100,
                     *[pct(f"d{n}_users", "d0_users").alias(f"d{n}_retention") for n in days])
 
 
-def retention_matrix(ev: DataFrame, max_day: int = 30) -> DataFrame:
-    """Distinct players per cohort and exact age 0..``max_day`` (long form)."""
+def retention_matrix(ev: DataFrame, max_day: int = 30, wide: bool = False) -> DataFrame:
+    """Distinct players per cohort and exact age 0..``max_day``.
+
+    One row per cohort and age with players; with ``wide`` one row per cohort,
+    with columns ``d0`` onwards that are 0 where nobody was active.
+    """
     s = cohort_starts(ev).filter(F.col(AGE).between(0, max_day))
-    return s.groupBy("cohort_date", F.col(AGE).cast("int").alias("day_n")).agg(
+    long = s.groupBy("cohort_date", F.col(AGE).cast("int").alias("day_n")).agg(
         F.countDistinct(*PLAYER).alias("users"))
+    if not wide:
+        return long
+    return long.groupBy("cohort_date").agg(*[
+        F.sum(F.when(F.col("day_n") == n, F.col("users")).otherwise(0)).alias(f"d{n}") for n in range(max_day + 1)])
 
 
 def retention_curve(ev: DataFrame, max_day: int = 30, end: dt.date | str = "2026-05-30",

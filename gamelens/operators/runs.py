@@ -111,13 +111,18 @@ def _comparable(ev: DataFrame) -> DataFrame:
 
 
 def diff_runs(ev: DataFrame, run_a: str, run_b: str) -> DataFrame:
-    """Rows found in only one of two runs (multiset difference both ways)."""
-    a = _comparable(ev.filter(F.col("run_id") == run_a))
-    b = _comparable(ev.filter(F.col("run_id") == run_b))
-    only_a = a.exceptAll(b).withColumn("side", F.lit("a_only"))
-    only_b = b.exceptAll(a).withColumn("side", F.lit("b_only"))
-    out = only_a.unionByName(only_b)
-    return out.select("side", *[c for c in out.columns if c != "side"])
+    """Rows found in only one of two runs (multiset difference both ways).
+
+    Equal rows count +1 in the first run and -1 in the second; what is left over
+    comes back as that many rows.
+    """
+    in_a, in_b = (F.col("run_id") == run for run in (run_a, run_b))
+    both = ev.filter(in_a | in_b).withColumn("_more", in_a.cast("int") - in_b.cast("int"))
+    rows = _comparable(both)
+    columns = [c for c in rows.columns if c != "_more"]
+    left = rows.groupBy(*columns).agg(F.sum("_more").alias("_more")).filter("_more <> 0")
+    return left.select(F.when(F.col("_more") > 0, "a_only").otherwise("b_only").alias("side"), *columns,
+                       F.explode(F.sequence(F.lit(1), F.abs("_more"))).alias("_copy")).drop("_copy")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

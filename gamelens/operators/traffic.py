@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamelens.functions import sqltext as S
-from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, event_order, install_source,
+from gamelens.functions.expr import (MONEY, PLAYER, cohort_date, install_source,
                                      is_first_session, named, named_in, pct, price, props, ratio,
                                      utc_date)
 from gamelens.operators.base import installed_players
@@ -49,11 +49,13 @@ def _facts() -> list[Column]:
 
 
 def player_profile(ev: DataFrame) -> DataFrame:
-    """One row per player with install, activity, progress and spend facts."""
-    first = named("session_start") & is_first_session()
-    return ev.groupBy(*PLAYER).agg(
-        F.coalesce(F.bool_or(first), F.lit(False)).alias("installed"),
-        F.min_by(install_source(), F.when(first, event_order())).alias("source"), *_facts())
+    """One row per player with install, activity, progress and spend facts; ``source`` is null if not installed.
+
+    As in :func:`install_profile`, only the few first-session starts are sorted.
+    """
+    installed = installed_players(ev).withColumn("installed", F.lit(True))
+    return ev.groupBy(*PLAYER).agg(*_facts()).join(installed, PLAYER, "left").withColumn(
+        "installed", F.coalesce("installed", F.lit(False)))
 
 
 def install_profile(ev: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamelens.functions.stats import chi2_sf, t_two_sided_p
-from gamelens.operators import audits, base, experiments, funnels, monetization, retention, traffic
+from gamelens.operators import audits, base, engagement, experiments, funnels, monetization, retention, runs, traffic
 from gamelens.operators.forecast import fit_power_law
 from gamelens.sources.schema import FLAT_SCHEMA
+from gamelens.sources.tables import read_game_events
+from tests.helpers import rows_of
 
 UTC = dt.timezone.utc
 DEFAULT_AB = {"onboarding_length": "control"}
@@ -235,3 +237,43 @@ def test_chi_square_with_an_empty_cell(spark):
     chi = sum((counts.get((v, o), 0) - row[v] * col[o] / n) ** 2 / (row[v] * col[o] / n) for v in "abc"
               for o in (True, False))
     assert abs(got["chi_square"] - chi) < 1e-9 and got["df"] == 2 and got["n"] == n
+
+
+def test_active_users_with_other_windows(spark):
+    rows = [start("a", "u1", d) for d in (0, 1, 5)] + [start("a", "u2", d) for d in (1, 2)]
+    out = engagement.active_users(frame(spark, rows), {"two": 2, "four": 4}).orderBy("event_date").collect()
+    assert [(r.dau, r.two, r.four, r.stickiness) for r in out] == [(1, 1, 1, 1.0), (2, 2, 2, 1.0), (1, 2, 2, 0.5), (1, 1, 2, 0.5)]
+
+
+def test_wide_retention_matrix(spark):
+    rows = [start("a", "u1", d, d == 0) for d in (0, 1, 3)] + [start("a", "u2", 0, True), start("a", "u2", 9)]
+    out = retention.retention_matrix(frame(spark, rows), 3, wide=True)
+    assert out.columns == ["cohort_date", "d0", "d1", "d2", "d3"] and tuple(out.first())[1:] == (2, 1, 0, 1)
+
+
+def test_funnel_steps_as_conditions(spark):
+    rows = [start("a", "u1", 0, True), start("a", "u2", 0, True), buy("a", "u1", 0, 3.0), buy("a", "u2", 1, 30.0)]
+    large = (F.col("event_name") == "iap_purchase") & (F.get_json_object("event_properties", "$.price_usd").cast("double") > 10)
+    steps = (("Install", "install"), ("Purchase", "iap_purchase"), ("Large purchase", large))
+    assert [tuple(r) for r in funnels.conversion_funnel(frame(spark, rows), steps).orderBy("step_order").collect()] == [
+        ("Install", 1, 2), ("Purchase", 2, 2), ("Large purchase", 3, 1)]
+
+
+def test_summary_of_chosen_tests(spark, sf01):
+    ev = read_game_events(spark, sf01)
+    every = rows_of(experiments.ab_summary(ev))
+    name = every[0][0]
+    chosen = rows_of(experiments.ab_summary(ev, tests=(name,)))
+    assert chosen == [r for r in every if r[0] == name] and len(chosen) < len(every)
+
+
+def test_typed_payload_values(spark):
+    out = base.typed_events(frame(spark, [buy("a", "u1", 2, 4.99, "gems_tier2"), start("a", "u1", 0, True)]), "iap_purchase").collect()
+    assert [(r.price_usd, r.product_id, r.gems_received, r.items_received) for r in out] == [(4.99, "gems_tier2", None, None)]
+
+
+def test_equal_rows_of_two_runs_cancel(spark):
+    rows = [start("a", "u1", 0)] * 3 + [start("b", "u1", 0)] + [buy("b", "u2", 1, 2.0)] * 2
+    out = runs.diff_runs(frame(spark, rows), "a", "b").collect()
+    assert sorted((r.side, r.event_name) for r in out) == [("a_only", "session_start")] * 2 + [("b_only", "iap_purchase")] * 2
+    assert not runs.diff_runs(frame(spark, rows), "a", "a").collect()
