@@ -37,6 +37,14 @@ def test_token_shards_of_an_empty_table(spark):
     assert token_shards.read_shards(shards).count() == 0
 
 
+def test_one_id_that_fills_several_shards(spark):
+    long = "ba " * (token_shards.SHARD_IDS + 10)
+    docs = spark.createDataFrame([(5, long)] * 3 + [(1, "a"), (9, "b")], "doc_id long, text string")
+    rows = sorted(token_shards.read_shards(token_shards.write_shards(docs, token_shards.default_tokenizer())).collect())
+    assert [r.doc_id for r in rows] == [1, 5, 5, 5, 9]
+    assert [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(5)]
+
+
 def test_pairs_do_not_cross_documents():
     ids = np.tile(np.array([5, 6], np.uint32), 400)
     ends = np.arange(800) % 2 == 0
