@@ -5,7 +5,9 @@ aggregate, so each micro-batch (1) writes its canonical rows into the events
 table under its own ``batch_id`` partition, (2) recomputes from the stored
 rows only the (run, month) partitions of the daily and purchase rollups the
 batch touched, and (3) unions the batch's HLL sketches into the touched
-(run, cohort month) partitions of the retention sketches.  Late rows land on
+(run, cohort month) partitions of the retention sketches.  The last two steps
+read the batch back from the events table, a few columns at a time, so that no
+task holds whole rows in memory, however large the files are.  Late rows land on
 their own dates, a replayed batch overwrites its own rows (and adds nothing
 to a sketch union), and a restart resumes from the checkpoint.
 """
@@ -42,15 +44,16 @@ def start_rollup_stream(spark: SparkSession, source_dir: str, wh: Warehouse, che
     prepare(wh)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events = canonical_from_flat(batch).persist()
+        key = batch_key(checkpoint, batch_id)
+        append_batch(wh, canonical_from_flat(batch), key)
+        events = wh.table(wh.events).filter(F.col("batch_id") == key)
+        touched = events.select(
+            "run_id", "event_month",
+            (F.year("cohort_date") * 100 + F.month("cohort_date")).alias("cohort_month")).distinct().persist()
         try:
-            append_batch(wh, events, batch_key(checkpoint, batch_id))
-            touched = events.select(
-                "run_id", "event_month",
-                (F.year("cohort_date") * 100 + F.month("cohort_date")).alias("cohort_month")).distinct()
             refresh_touched_rollups(wh, touched, batch=events)
         finally:
-            events.unpersist()
+            touched.unpersist()
 
     writer = (flat_event_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
