@@ -32,6 +32,21 @@ def test_token_shards_round_trip(spark):
     assert grammar.decode(symbols, 1000, 1234).tolist() == ids[5][1000:1234]
 
 
+def test_texts_encoded_together_equal_whole_texts():
+    """Distinct pieces are encoded once, and each text still gets the ids of its whole self."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    path = token_shards.default_tokenizer()
+    texts = ["left out", None, "", " \t\n", "The cat, the CAT. the cat's (cat)", "ÉTÉ été! µ İ e\u0301\u00a0a", "a\rb\x0bc  d\n",
+             "中文 12.5 <|endoftext|> ...", "long" * 30 + "-x", "the cat"]
+    encode, tokenizer = token_shards.encoder(path), Tokenizer.from_file(path)
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+    for _ in range(2):  # with nothing remembered, and with all words known
+        ids, n = encode(pa.array(texts)[1:])
+        assert n.tolist() == [len(x) for x in expected]
+        assert ids.tolist() == [i for x in expected for i in x]
+
+
 def test_token_shards_of_an_empty_table(spark):
     shards = token_shards.write_shards(spark.createDataFrame([], DOCS), token_shards.default_tokenizer())
     assert token_shards.read_shards(shards).count() == 0
